@@ -183,14 +183,21 @@ def merge_fields(fields: DataFrame, classified: DataFrame, now) -> DataFrame:
     A field in both takes the new name, schema, kind, storage, columns and
     roles, keeps ``first_seen_at`` and ``is_custom`` and gets ``last_seen_at``
     = now.  A new field gets both times now.  A vanished field is unchanged.
+    With ``now`` None, each instance's time is the classified fetch's ``last_seen_at``.
     """
-    now = F.lit(now).cast("timestamp_ntz") if not isinstance(now, F.Column) else now
+    if now is None:
+        now = F.col("n._now")
+    elif not isinstance(now, F.Column):
+        now = F.lit(now).cast("timestamp_ntz")
     new_cols = [
         "field_name", "schema_type", "schema_items", "custom_type", "value_kind", "storage_kind",
         "column_name", "label_column_name", "is_dimension", "is_measure",
     ]
     s = fields.alias("s")
-    n = classified.select("instance_id", "field_id", "is_custom", *new_cols).withColumn("_m", F.lit(True)).alias("n")
+    n_now = F.col("last_seen_at") if "last_seen_at" in classified.columns else F.lit(None).cast("timestamp_ntz")
+    n = classified.select("instance_id", "field_id", "is_custom", *new_cols, n_now.alias("_now")).withColumn(
+        "_m", F.lit(True)
+    ).alias("n")
     j = s.join(n, ["instance_id", "field_id"], "full_outer")
     in_new = F.col("n._m").isNotNull()
     in_old = F.col("s.first_seen_at").isNotNull()
@@ -236,11 +243,17 @@ def merge_projects(projects: DataFrame, discovered: DataFrame, now) -> DataFrame
 
     A project in both takes the discovered key and name and gets ``updated_at``
     = now.  A new project starts disabled with both times now.  A vanished
-    project is unchanged.
+    project is unchanged.  With ``now`` None, each instance's time is the listing's ``listed_at``.
     """
-    now = F.lit(now).cast("timestamp_ntz") if not isinstance(now, F.Column) else now
+    if now is None:
+        now = F.col("d._now")
+    elif not isinstance(now, F.Column):
+        now = F.lit(now).cast("timestamp_ntz")
     s = projects.alias("s")
-    d = discovered.select("instance_id", "project_id", "project_key", "name").withColumn("_m", F.lit(True)).alias("d")
+    d_now = F.col("listed_at") if "listed_at" in discovered.columns else F.lit(None).cast("timestamp_ntz")
+    d = discovered.select("instance_id", "project_id", "project_key", "name", d_now.alias("_now")).withColumn(
+        "_m", F.lit(True)
+    ).alias("d")
     j = s.join(d, ["instance_id", "project_id"], "full_outer")
     in_new = F.col("d._m").isNotNull()
     in_old = F.col("s.created_at").isNotNull()
