@@ -66,22 +66,23 @@ def stitch_changelog(current: DataFrame, pages: DataFrame, zone: str = "+09:00")
     return histories, completeness
 
 
-def flatten_changelog(histories: DataFrame, zone: str = "+09:00") -> DataFrame:
+def flatten_changelog(histories: DataFrame, zone: str = "+09:00", keep: tuple = ()) -> DataFrame:
     """One row per change item with a non-empty field name.
 
     ``item_seq`` is the item's 0-based position within its entry, counted
     before empty-named items are dropped.  Texts are stripped and cut to their
     byte limits; ``field_name_raw`` and ``field_ref_raw`` keep the uncut texts
-    for field resolution.
+    for field resolution.  Columns named in ``keep`` are carried through.
     """
     items = histories.select(
-        *KEY, "history_id", "h",
+        *KEY, *keep, "history_id", "h",
         F.posexplode(F.coalesce(vget("h", "$.items", "array<variant>"), F.array())).alias("item_seq", "it"),
     )
     author_key = F.coalesce(F.nullif(vstr("h", "$.author.key"), F.lit("")), vstr("h", "$.author.name"))
     raw_name = vstr("it", "$.field")
     return items.filter(raw_name.isNotNull() & (raw_name != "")).select(
         *KEY,
+        *keep,
         "history_id",
         F.col("item_seq").cast("int").alias("item_seq"),
         normalize_text(author_key, NAME_BYTES).alias("author_user_key"),

@@ -44,8 +44,11 @@ class Landing:
     def __init__(
         self, spark: SparkSession, root: str, zone: str = "+09:00",
         landed_from: _dt.datetime | None = None, landed_before: _dt.datetime | None = None,
+        payloads: DataFrame | None = None,
     ):
+        """``payloads``, when given, replaces the landed issue payloads (a stream's micro-batch)."""
         self.spark = spark
+        self._given_payloads = payloads
         self.root = root
         self.zone = zone
         self.landed_from = landed_from
@@ -62,10 +65,12 @@ class Landing:
         return df
 
     def restricted(self, landed_from=None, landed_before=None) -> "Landing":
-        return Landing(self.spark, self.root, self.zone, landed_from, landed_before)
+        return Landing(self.spark, self.root, self.zone, landed_from, landed_before, self._given_payloads)
 
     @cached_property
     def payloads(self) -> DataFrame:
+        if self._given_payloads is not None:
+            return self._window(self._given_payloads)
         return self._window(self.table("issue_payloads"))
 
     @cached_property

@@ -1,5 +1,450 @@
-"""Hourly incremental loads (placeholder)."""
-def table_row_counts_report(spark, root): raise NotImplementedError
-def incremental_refresh_report(spark, root): raise NotImplementedError
-def advance_watermarks_report(spark, root): raise NotImplementedError
-def hourly_sync_report(spark, root): raise NotImplementedError
+"""Incremental loads: hourly batches, their replay, reruns and watermarks.
+
+A load batch is every payload landed in one hour.  For each enabled project a
+batch keeps the documents updated at or after the project's watermark
+(floored to the minute), takes each issue's newest version, drops a version
+older than the stored one, rejects whole issues with a bad value, skips
+issues whose document equals the stored one and writes the rest.  After a
+batch the project's watermark becomes the newest written ``updated_at``
+minus five minutes (unchanged when nothing was written).
+
+Replaying many batches in turn would run one Spark job per hour of landings.
+Instead the whole sequence is solved at once.  Given every project's
+watermark before every batch, each issue's outcome in each batch follows
+from window functions over that issue's versions in batch order (the stored
+version is the running maximum of accepted versions).  The watermarks in
+turn follow from the written versions by a window over each project's
+batches.  The two steps are iterated from "no watermark" until the
+watermarks stop changing.  A batch's watermark depends only on earlier
+batches, so the fixed point is unique and equals the batch-by-batch result;
+round k already settles the first k batches, and in practice a few rounds
+suffice.  Every round is a shuffle on the issue key plus a tiny per-project
+window, so the work scales with the landed data, not with the number of
+batches.
+
+Stored state lives in a state folder: versioned tables, watermarks and a
+manifest of processed batches.  A run writes the tables first, then the
+watermarks, then the manifest; a reader takes the newest version that has a
+manifest, so a run stopped half-way is invisible and the restart processes
+every batch not yet in the manifest.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from issuelake.constants import WATERMARK_OVERLAP_MINUTES
+from issuelake.operators.changelog import CHANGE_COLUMNS, flatten_changelog, page_histories, resolve_changelog_fields
+from issuelake.operators.history import first_done_at, rebuild_field_history
+from issuelake.operators.load import EPOCH, advance_watermarks, floor_minute, payload_hash, table_row_counts
+from issuelake.operators.merge import merge_changelog, merge_issues, refresh_history, replace_field_values
+from issuelake.operators.values import VALUE_COLUMNS
+from issuelake.functions import vget, vstr
+from issuelake.plans.store import Landing, LoadedTables
+from issuelake.session import materialize, work_dir
+from issuelake.sources.sinks import archive_raw_payloads, write_tables
+
+KEY = ["instance_id", "issue_id"]
+PKEY = ["instance_id", "project_id"]
+LOCATOR = ["source_file", "line_no", "doc_pos"]
+DATA_TABLES = ("issues", "values", "changes", "history", "raw")
+# Batch stamp of the stored version when a run starts from existing tables.
+STORED_BATCH = _dt.datetime(1900, 1, 1)
+
+SUMMARY_COLUMNS = (
+    "instance_id", "project_id", "fetched", "upserted", "skipped", "parse_failures",
+    "changelog_truncated", "max_updated",
+)
+
+
+def batch_of(landed_at: F.Column) -> F.Column:
+    """The hourly batch a landed row belongs to: its landing time truncated to the hour (NTZ)."""
+    return F.concat(F.date_format(landed_at, "yyyy-MM-dd HH"), F.lit(":00:00")).cast("timestamp_ntz")
+
+
+def candidate_versions(land: Landing) -> DataFrame:
+    """Slim rows of every document a load may take: enabled projects, with id, project and update time.
+
+    One row per distinct document (identical re-landed rows collapse) with its
+    batch, validity, content hash and whether its change log stays short of
+    ``changelog.total`` after adding supplementary pages.  The JSON itself is
+    not carried; ``source_file``, ``line_no`` and ``doc_pos`` locate it.
+    """
+    v = land.validated.filter(
+        F.col("issue_id").isNotNull() & (F.col("issue_id") != "") & F.col("project_id").isNotNull()
+        & F.col("updated_at").isNotNull()
+    ).join(F.broadcast(land.enabled_projects), PKEY, "left_semi")
+    v = v.dropDuplicates(LOCATOR)
+    inline = F.coalesce(vget("doc", "$.changelog.histories", "array<variant>"), F.array())
+    inline_ids = F.array_distinct(F.filter(F.transform(inline, lambda h: F.nullif(vstr(h, "$.id"), F.lit(""))), lambda x: x.isNotNull()))
+    page_ids = page_histories(land.pages, land.zone).groupBy(*KEY).agg(F.collect_set("history_id").alias("_page_ids"))
+    c = v.join(page_ids, KEY, "left").select(
+        *KEY, "project_id", batch_of(F.col("landed_at")).alias("batch"), "updated_at", "landed_at", *LOCATOR,
+        (F.size("reasons") == 0).alias("ok"),
+        payload_hash().alias("payload_hash"),
+        (
+            F.size(F.array_union(inline_ids, F.coalesce(F.col("_page_ids"), F.array().cast("array<string>"))))
+            < F.coalesce(vget("doc", "$.changelog.total", "int"), F.size(inline))
+        ).alias("truncated"),
+    )
+    return materialize(c)
+
+
+def _outcomes(cands: DataFrame, since: DataFrame, stored: DataFrame | None, resync: DataFrame | None) -> DataFrame:
+    """Outcome of each issue's newest eligible version in each batch, given the watermarks ``since``."""
+    f = cands.join(since, PKEY + ["batch"], "left").filter(
+        F.col("updated_at") >= F.coalesce(floor_minute(F.col("since")), F.lit(EPOCH).cast("timestamp_ntz"))
+    )
+    cols = ["project_id", "updated_at", "landed_at", *LOCATOR, "ok", "payload_hash", "truncated"]
+    newest = f.groupBy(*KEY, "batch").agg(
+        F.max_by(F.struct(*cols), F.struct("updated_at", "landed_at", *LOCATOR)).alias("_v")
+    ).select(*KEY, "batch", "_v.*").withColumn("_stored", F.lit(False))
+    if stored is not None:
+        s = stored.select(
+            *KEY, F.lit(STORED_BATCH).cast("timestamp_ntz").alias("batch"), "project_id", "updated_at",
+            F.lit(None).cast("timestamp_ntz").alias("landed_at"),
+            F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("int").alias("line_no"),
+            F.lit(None).cast("int").alias("doc_pos"), F.lit(True).alias("ok"), "payload_hash",
+            F.lit(False).alias("truncated"), F.lit(True).alias("_stored"),
+        )
+        newest = newest.unionByName(s)
+    before = Window.partitionBy(*KEY).orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    prev_max = F.max(F.when(F.col("ok"), F.col("updated_at"))).over(before)
+    o = newest.withColumn("stale", F.coalesce(F.col("updated_at") < prev_max, F.lit(False)))
+    o = o.withColumn(
+        "stored_hash", F.last(F.when(F.col("ok") & ~F.col("stale"), F.col("payload_hash")), ignorenulls=True).over(before)
+    )
+    if resync is not None:
+        first = cands.groupBy(*PKEY).agg(F.min("batch").alias("_first"))
+        flag = resync.select(*PKEY).distinct().join(first, PKEY).select(*PKEY, F.col("_first").alias("batch"), F.lit(True).alias("_resync"))
+        o = o.join(F.broadcast(flag), PKEY + ["batch"], "left")
+    else:
+        o = o.withColumn("_resync", F.lit(None).cast("boolean"))
+    status = (
+        F.when(F.col("stale"), "stale")
+        .when(~F.col("ok"), "failed")
+        .when(F.col("stored_hash").isNull(), "new")
+        .when((F.col("payload_hash") == F.col("stored_hash")) & F.col("_resync").isNull(), "unchanged")
+        .otherwise("changed")
+    )
+    return o.filter(~F.col("_stored")).withColumn("status", status).drop("_stored", "_resync", "stored_hash")
+
+
+def _watermarks(cands: DataFrame, outcomes: DataFrame, start: DataFrame | None) -> DataFrame:
+    """Watermark of each project before each of its batches, from the versions written in earlier ones."""
+    pairs = cands.select(*PKEY, "batch").distinct()
+    wrote = outcomes.filter(F.col("status").isin("new", "changed")).groupBy(*PKEY, "batch").agg(
+        F.max("updated_at").alias("_newest")
+    )
+    j = pairs.join(wrote, PKEY + ["batch"], "left")
+    if start is not None:
+        j = j.join(F.broadcast(start.select(*PKEY, F.col("last_synced_updated_at").alias("_start"))), PKEY, "left")
+    else:
+        j = j.withColumn("_start", F.lit(None).cast("timestamp_ntz"))
+    before = Window.partitionBy(*PKEY).orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    moved = F.timestamp_add("MINUTE", F.lit(-WATERMARK_OVERLAP_MINUTES), F.col("_newest"))
+    since = F.coalesce(F.last(moved, ignorenulls=True).over(before), F.col("_start"))
+    return j.select(*PKEY, "batch", since.alias("since"))
+
+
+def replay_outcomes(
+    cands: DataFrame, stored: DataFrame | None = None, start_watermarks: DataFrame | None = None,
+    max_rounds: int = 200,
+) -> DataFrame:
+    """Solve a sequence of batches at once: the outcome of each issue in each batch.
+
+    ``stored`` has the stored version per issue (instance_id, issue_id,
+    project_id, updated_at, payload_hash); ``start_watermarks`` the
+    watermark and resync flag per project before the first batch.  Returns
+    one row per (issue, batch) that the watermark let through, with
+    ``status`` new, changed, unchanged, failed (rejected) or stale (older than
+    the stored version).
+    """
+    resync = None
+    if start_watermarks is not None:
+        resync = start_watermarks.filter(F.coalesce("full_resync_requested", F.lit(False))).select(*PKEY)
+        start = start_watermarks.filter(~F.coalesce("full_resync_requested", F.lit(False)))
+    else:
+        start = None
+    pairs = cands.select(*PKEY, "batch").distinct()
+    if start is not None:
+        since = pairs.join(
+            F.broadcast(start.select(*PKEY, F.col("last_synced_updated_at").alias("since"))), PKEY, "left"
+        )
+    else:
+        since = pairs.withColumn("since", F.lit(None).cast("timestamp_ntz"))
+    since = materialize(since)
+    for _ in range(max_rounds):
+        out = _outcomes(cands, since, stored, resync)
+        nxt = materialize(_watermarks(cands, out, start))
+        moved = nxt.alias("n").join(since.alias("o"), PKEY + ["batch"], "full_outer").filter(
+            ~F.col("n.since").eqNullSafe(F.col("o.since"))
+        )
+        if moved.isEmpty():
+            return materialize(out)
+        since = nxt
+    raise RuntimeError(f"watermarks did not settle within {max_rounds} rounds")
+
+
+def load_summary(cands: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per enabled project with any document: fetched, upserted, skipped, rejected, truncated and newest written update."""
+    projects = cands.select(*PKEY).distinct()
+    o = outcomes.filter(F.col("status") != "stale")
+    up = F.col("status").isin("new", "changed")
+    agg = o.groupBy(*PKEY).agg(
+        F.count("*").alias("fetched"),
+        F.count_if(up).alias("upserted"),
+        F.count_if(F.col("status") == "unchanged").alias("skipped"),
+        F.count_if(F.col("status") == "failed").alias("parse_failures"),
+        F.count_if(up & F.col("truncated")).alias("changelog_truncated"),
+        F.max(F.when(up, F.col("updated_at"))).alias("max_updated"),
+    )
+    j = projects.join(agg, PKEY, "left")
+    return j.select(
+        *PKEY,
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("fetched", "upserted", "skipped", "parse_failures", "changelog_truncated")],
+        "max_updated",
+    )
+
+
+def _accumulated_changes(land: Landing, written_docs: DataFrame) -> DataFrame:
+    """Change items of every written version merged in batch order.
+
+    Per (issue, history id, item position): author and time from the first
+    written version holding it, field and from/to values from the last.
+    Supplementary page entries fill history ids a version lacks inline.
+    """
+    inline = written_docs.select(
+        *KEY, "_ver",
+        F.explode(F.coalesce(vget("doc", "$.changelog.histories", "array<variant>"), F.array())).alias("h"),
+    ).select(*KEY, "_ver", F.nullif(vstr("h", "$.id"), F.lit("")).alias("history_id"), "h")
+    vers = written_docs.select(*KEY, "_ver")
+    extra = (
+        page_histories(land.pages, land.zone).join(vers, KEY)
+        .join(inline.select(*KEY, "_ver", "history_id"), KEY + ["_ver", "history_id"], "left_anti")
+        .select(*KEY, "_ver", "history_id", "h")
+    )
+    flat = flatten_changelog(inline.unionByName(extra), land.zone, keep=("_ver",))
+    first_cols = ["author_user_key", "author_display_name", "changed_at"]
+    last_cols = [c for c in flat.columns if c not in KEY + ["_ver", "history_id", "item_seq"] + first_cols]
+    merged = flat.groupBy(*KEY, "history_id", "item_seq").agg(
+        F.min_by(F.struct(*first_cols), "_ver").alias("_f"),
+        F.max_by(F.struct(*last_cols), "_ver").alias("_l"),
+    ).select(*KEY, "history_id", "item_seq", "_f.*", "_l.*")
+    return resolve_changelog_fields(merged, land.catalog_names)
+
+
+def empty_tables(spark: SparkSession, like: dict) -> dict:
+    """Empty tables with the schemas of ``like``."""
+    return {n: spark.createDataFrame([], df.schema) for n, df in like.items()}
+
+
+def apply_outcomes(land: Landing, outcomes: DataFrame, stored: dict | None, now) -> dict:
+    """The tables after merging the written versions of ``outcomes`` into ``stored`` (or into nothing)."""
+    spark = land.spark
+    up = outcomes.filter(F.col("status").isin("new", "changed"))
+    docs = land.validated.dropDuplicates(LOCATOR)
+    written = materialize(
+        up.select(*KEY, "batch", *LOCATOR).join(docs.drop(*KEY), LOCATOR).withColumnRenamed("batch", "_ver")
+    )
+    last = written.groupBy(*KEY).agg(F.max("_ver").alias("_ver"))
+    current = written.join(last, KEY + ["_ver"], "left_semi").drop("_ver")
+    batch = LoadedTables(land, current)
+    changed = current.select(*KEY)
+    touched = outcomes.filter(F.col("status") == "unchanged").select(*KEY).distinct().join(changed, KEY, "left_anti")
+    b_issues = batch.issue_columns.withColumn("synced_at", F.lit(None).cast("timestamp_ntz")).withColumn(
+        "deleted_at", F.lit(None).cast("timestamp_ntz")
+    ).withColumn("delete_reason", F.lit(None).cast("string")).withColumn("first_done_at", F.lit(None).cast("timestamp_ntz"))
+    b_values = batch.values.select(*VALUE_COLUMNS)
+    b_changes = _accumulated_changes(land, written).select(*CHANGE_COLUMNS, "field_id")
+    b_raw = archive_raw_payloads(current, batch.histories).join(current.select(*KEY, payload_hash().alias("doc_hash")), KEY)
+    if stored is None:
+        stored = empty_tables(spark, {
+            "issues": b_issues, "values": b_values, "changes": b_changes,
+            "history": batch.history.drop("mismatch"), "raw": b_raw,
+        })
+    issues = merge_issues(stored["issues"], b_issues.select(*stored["issues"].columns), touched, now)
+    values = replace_field_values(stored["values"], b_values, changed)
+    changes = materialize(merge_changelog(stored["changes"], b_changes.select(*stored["changes"].columns)))
+    history = materialize(refresh_history(
+        stored["history"], changed, issues, values, changes, land.catalog, land.statuses
+    ).select(*stored["history"].columns))
+    issues = first_done_at(issues, history).select(*stored["issues"].columns)
+    raw = stored["raw"].join(changed, KEY, "left_anti").unionByName(b_raw.select(*stored["raw"].columns))
+    return {"issues": issues, "values": values, "changes": changes, "history": history, "raw": raw}
+
+
+class SyncState:
+    """Versioned tables, watermarks and the manifest of processed batches under one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def _versions(self) -> list[int]:
+        d = os.path.join(self.folder, "manifest")
+        if "://" in self.folder or not os.path.isdir(d):
+            return []
+        return sorted(int(n[1:]) for n in os.listdir(d) if n.startswith("v") and os.path.exists(os.path.join(d, n, "_SUCCESS")))
+
+    def latest(self) -> int | None:
+        v = self._versions()
+        return v[-1] if v else None
+
+    def tables(self, version: int) -> dict:
+        return {n: self.spark.read.parquet(f"{self.folder}/tables/v{version}/{n}") for n in DATA_TABLES}
+
+    def watermarks(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/watermarks/v{version}")
+
+    def manifest(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/manifest/v{version}")
+
+    def commit(self, version: int, tables: dict, watermarks: DataFrame, manifest: DataFrame) -> None:
+        """Write tables, then watermarks, then the manifest that makes the version visible."""
+        write_tables(tables, f"{self.folder}/tables/v{version}")
+        watermarks.write.mode("overwrite").parquet(f"{self.folder}/watermarks/v{version}")
+        manifest.write.mode("overwrite").parquet(f"{self.folder}/manifest/v{version}")
+
+
+def _stored_versions(tables: dict) -> DataFrame:
+    return tables["issues"].select(*KEY, "project_id", "updated_at").join(
+        tables["raw"].select(*KEY, F.col("doc_hash").alias("payload_hash")), KEY
+    )
+
+
+def sync(land: Landing, state: SyncState, rerun: bool = False) -> DataFrame:
+    """Load every batch of ``land`` not yet in the state's manifest (all of them when ``rerun``).
+
+    Returns the load summary of the batches processed by this call.
+    """
+    spark = land.spark
+    version = state.latest()
+    cands = candidate_versions(land)
+    stored_tables = start_wm = None
+    todo = cands
+    if version is not None:
+        stored_tables = state.tables(version)
+        start_wm = state.watermarks(version)
+        if not rerun:
+            todo = cands.join(state.manifest(version).select("batch"), "batch", "left_anti")
+    outcomes = replay_outcomes(
+        todo, _stored_versions(stored_tables) if stored_tables else None, start_wm,
+    )
+    summary = materialize(load_summary(todo, outcomes))
+    now = todo.agg(F.max("landed_at")).first()[0] or _dt.datetime(1970, 1, 1)
+    tables = apply_outcomes(land, outcomes, stored_tables, now)
+    last_written = outcomes.filter(F.col("status").isin("new", "changed")).groupBy(*PKEY, "batch").agg(
+        F.max("updated_at").alias("_n")
+    ).groupBy(*PKEY).agg(F.max_by("_n", "batch").alias("_last"))
+    fresh = todo.select(*PKEY).distinct().join(last_written, PKEY, "left").select(
+        *PKEY,
+        F.timestamp_add("MINUTE", F.lit(-WATERMARK_OVERLAP_MINUTES), F.col("_last")).alias("_moved"),
+        F.lit(now).cast("timestamp_ntz").alias("last_run_at"),
+    )
+    if start_wm is not None:
+        old = start_wm.select(*PKEY, F.col("last_synced_updated_at").alias("_old"))
+        fresh = fresh.join(old, PKEY, "left")
+        kept = start_wm.join(fresh.select(*PKEY), PKEY, "left_anti")
+    else:
+        fresh = fresh.withColumn("_old", F.lit(None).cast("timestamp_ntz"))
+        kept = None
+    watermarks = fresh.select(
+        *PKEY, F.coalesce("_moved", "_old").alias("last_synced_updated_at"), "last_run_at",
+        F.lit("SUCCESS").alias("last_status"), F.lit(False).alias("full_resync_requested"),
+    )
+    if kept is not None:
+        watermarks = kept.select(*watermarks.columns).unionByName(watermarks)
+    processed = todo.select("batch").distinct()
+    if version is not None:
+        processed = processed.unionByName(state.manifest(version).select("batch")).distinct()
+    state.commit((version or 0) + 1, tables, watermarks, processed)
+    return summary
+
+
+def new_state_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for load state under the session's shared work folder."""
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def hourly_sync(spark: SparkSession, root: str, state_folder: str | None = None) -> DataFrame:
+    """Load all landed payloads as hourly batches, in time order, into the state folder; return the summary."""
+    land = Landing(spark, root)
+    state = SyncState(spark, state_folder or new_state_folder(spark, "hourly"))
+    return sync(land, state).select(*SUMMARY_COLUMNS)
+
+
+def hourly_sync_report(spark: SparkSession, root: str) -> DataFrame:
+    """Summary of replaying every landed payload as hourly batches from empty tables."""
+    return hourly_sync(spark, root)
+
+
+def table_row_counts_report(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the data tables after a first load and after rerunning the same batches on its output."""
+    land = Landing(spark, root)
+    state = SyncState(spark, new_state_folder(spark, "rerun"))
+    sync(land, state)
+    first = state.tables(state.latest())
+    sync(land, state, rerun=True)
+    second = state.tables(state.latest())
+    names = ("issues", "values", "changes", "history")
+    return table_row_counts({n: first[n] for n in names}, {n: second[n] for n in names})
+
+
+def incremental_refresh(land: Landing, batch: Landing, state: SyncState) -> DataFrame:
+    """Apply one landed batch to the stored tables of ``state``; returns the batch's load summary."""
+    del land
+    return sync(batch, state)
+
+
+def incremental_refresh_report(spark: SparkSession, root: str) -> DataFrame:
+    """Tables of payloads landed before 2026-09-01, then the batch landed after, applied twice.
+
+    Returns per table the row counts after the first application and after
+    repeating it; repeating a batch changes no data rows.
+    """
+    cutoff = _dt.datetime(2026, 9, 1)
+    land = Landing(spark, root)
+    state = SyncState(spark, new_state_folder(spark, "refresh"))
+    sync(land.restricted(landed_before=cutoff), state)
+    batch = land.restricted(landed_from=cutoff)
+    sync(batch, state)
+    first = state.tables(state.latest())
+    sync(batch, state, rerun=True)
+    second = state.tables(state.latest())
+    return table_row_counts({n: first[n] for n in DATA_TABLES}, {n: second[n] for n in DATA_TABLES})
+
+
+def run_groups(outcomes: DataFrame, gap_minutes: int = 15) -> DataFrame:
+    """Number the runs of ``outcomes``: rows within ``gap_minutes`` of a run's first row belong to it.
+
+    The outcome table is one row per project and run, so it is small; the
+    run starts are found by a window over all of it.
+    """
+    starts = outcomes.select("run_at").distinct()
+    w = Window.orderBy("run_at")
+    s = starts.withColumn("_prev", F.lag("run_at").over(w)).withColumn(
+        "_new", F.col("_prev").isNull() | (F.col("run_at") > F.timestamp_add("MINUTE", F.lit(gap_minutes), F.col("_prev")))
+    ).withColumn("run_no", F.sum(F.col("_new").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    first = s.groupBy("run_no").agg(F.min("run_at").alias("run_start"))
+    return outcomes.join(s.select("run_at", "run_no"), "run_at").join(first, "run_no")
+
+
+def advance_watermarks_report(spark: SparkSession, root: str) -> DataFrame:
+    """Watermarks after the recorded runs: run k writes what a full load of data landed before it keeps."""
+    land = Landing(spark, root)
+    outcomes = materialize(run_groups(land.table("load_outcomes")))
+    runs = [r[0] for r in outcomes.select("run_no").distinct().orderBy("run_no").collect()]
+    wm = None
+    for run_no in runs:
+        o = outcomes.filter(F.col("run_no") == run_no)
+        start = o.agg(F.min("run_start")).first()[0]
+        written = land.restricted(landed_before=start).backfill.issue_columns.select(*PKEY, "updated_at")
+        wm = materialize(advance_watermarks(wm, written, o.select(*PKEY, "succeeded", "run_at")))
+    return wm.select("instance_id", "project_id", "last_synced_updated_at", "last_run_at", "last_status", "full_resync_requested")
