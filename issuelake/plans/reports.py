@@ -327,7 +327,9 @@ def find_missing_issues(spark: SparkSession, root: str) -> DataFrame:
     from issuelake.operators.reconcile import find_missing_issues as _find
 
     land = Landing(spark, root)
-    return _find(land.backfill.issue_columns, land.table("live_listings"), land.projects)
+    return _find(land.backfill.issue_columns, land.table("live_listings"), land.projects).select(
+        "instance_id", "issue_id", "project_id"
+    )
 
 
 def classify_missing_issues(spark: SparkSession, root: str) -> DataFrame:
@@ -644,7 +646,9 @@ def chart_asof_report(spark: SparkSession, root: str) -> DataFrame:
     """Issues per day of September 2026 by past status category."""
     land = Landing(spark, root)
     iss = _chart_issues(land).select(*KEY)
-    return chart_asof(land.backfill.history, iss, _dt.date(2026, 9, 1), _dt.date(2026, 9, 30), "day", "+09:00")
+    return chart_asof(land.backfill.history, iss, _dt.date(2026, 9, 1), _dt.date(2026, 9, 30), "day", "+09:00").select(
+        "x", "series", "y"
+    )
 
 
 def unfinished_issues_per_day(spark: SparkSession, root: str) -> DataFrame:
