@@ -26,19 +26,20 @@ def _blank(c: F.Column) -> F.Column:
 
 
 def typed_eav_fields(catalog: DataFrame) -> DataFrame:
-    """Per instance, the EAV fields whose values must parse as numbers or dates."""
+    """Per instance, a map from each EAV field that must parse as a number or date to its type.
+
+    The map holds one entry per typed custom field of the instance's catalog,
+    so it is bounded by the catalog, not by the data.
+    """
     t = F.when(F.col("schema_type") == "array", F.col("schema_items")).otherwise(F.col("schema_type"))
     return (
         catalog.filter((F.col("storage_kind") == "EAV") & t.isin("number", "date", "datetime"))
         .groupBy("instance_id")
         .agg(
-            F.collect_list(
-                F.struct(
-                    F.col("field_id").alias("field_id"),
-                    (F.col("schema_type") == "array").alias("is_array"),
-                    t.alias("t"),
-                )
-            ).alias("_typed")
+            F.map_from_entries(F.collect_list(F.struct(
+                F.col("field_id"),
+                F.struct((F.col("schema_type") == "array").alias("is_array"), t.alias("t")),
+            ))).alias("_typed")
         )
     )
 
@@ -63,19 +64,25 @@ def with_validation(docs: DataFrame, catalog: DataFrame, zone: str = "+09:00") -
     dates and every catalogued number or date value parse.
     """
     typed = typed_eav_fields(catalog)
-    d = docs.join(F.broadcast(typed), "instance_id", "left")
+    d = docs.join(F.broadcast(typed), "instance_id", "left").withColumn(
+        "_fields", vget("doc", "$.fields", "map<string,variant>")
+    )
     doc = F.col("doc")
-    fields = vget(doc, "$.fields", "map<string,variant>")
 
     def eav_bad(kind: str) -> F.Column:
-        def per_field(f):
-            v = F.element_at(fields, f["field_id"])
+        # One pass over the document's own fields, looking each up in the
+        # instance's typed-field map (a hash lookup per field).
+        def per_entry(e):
+            f = F.element_at(F.col("_typed"), e["key"])
+            v = e["value"]
             elems = F.when(
                 f["is_array"], F.coalesce(F.try_variant_get(v, "$", "array<variant>"), F.array())
             ).otherwise(F.array(v))
-            return F.exists(elems, lambda e: _bad_value(e, f["t"], kind, zone))
+            return f.isNotNull() & F.exists(elems, lambda x: _bad_value(x, f["t"], kind, zone))
 
-        return F.coalesce(F.exists(F.coalesce(F.col("_typed"), F.array()), per_field), F.lit(False))
+        return F.coalesce(
+            F.when(F.col("_typed").isNotNull(), F.exists(F.map_entries(F.col("_fields")), per_entry)), F.lit(False)
+        )
 
     created = vstr(doc, "$.fields.created")
     updated = vstr(doc, "$.fields.updated")
@@ -123,7 +130,7 @@ def with_validation(docs: DataFrame, catalog: DataFrame, zone: str = "+09:00") -
     return (
         d.withColumn("reasons", F.array_sort(F.array_compact(F.array(*tags))))
         .withColumn("basic_ok", basic_ok)
-        .drop("_typed", "_core_bad_date", "_bad_time")
+        .drop("_typed", "_fields", "_core_bad_date", "_bad_time")
     )
 
 

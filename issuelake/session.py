@@ -33,12 +33,12 @@ def work_dir(spark: SparkSession) -> str:
     Loads write their tables under it.  Only when the setting is unset (a
     local run) is a fresh local folder made and set.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir() if spark.sparkContext.getCheckpointDir() else None
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        # The setting is static: an unset one can only be filled in on the context.
         d = tempfile.mkdtemp(prefix="issuelake-")
-        spark.conf.set("spark.checkpoint.dir", d)
+        spark.sparkContext.setCheckpointDir(d)
+    elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 
