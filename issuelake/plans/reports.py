@@ -71,6 +71,49 @@ DAILY_RUN_AT = _dt.datetime(2026, 10, 1, 6, 0, 0)
 BATCH_CUTOFF = _dt.datetime(2026, 9, 1, 0, 0, 0)
 
 
+# Reference SQL (DuckDB dialect, tables as views under their landed names) for the
+# lookups whose results plain SQL can state; tests compare the jobs with them.
+
+# Unicode white space at either end of a text (RE2 classes).
+_EDGE_WS_SQL = r"'^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+$'"
+
+SCAN_STATUS_LOOKUP_SQL = """
+SELECT DISTINCT instance_id, name AS status_name, "statusCategory".key AS status_category
+FROM status_list
+"""
+
+SCAN_PROJECT_LOOKUP_SQL = f"""
+SELECT DISTINCT p.instance_id, p.id AS project_id, p.key AS project_key,
+       regexp_replace(p.name, {_EDGE_WS_SQL}, '', 'g') AS name, p.is_enabled
+FROM project_list p
+JOIN (SELECT instance_id, max(listed_at) AS listed_at FROM project_list GROUP BY instance_id) l
+  ON p.instance_id = l.instance_id AND p.listed_at = l.listed_at
+"""
+
+MERGE_PROJECTS_SQL = f"""
+WITH f AS (
+  SELECT instance_id, min(listed_at) AS t0, max(listed_at) AS t1 FROM project_list GROUP BY instance_id
+), old AS (
+  SELECT DISTINCT p.instance_id, p.id AS project_id, p.key AS project_key,
+         regexp_replace(p.name, {_EDGE_WS_SQL}, '', 'g') AS name, p.is_enabled,
+         p.listed_at AS created_at, p.listed_at AS updated_at
+  FROM project_list p JOIN f ON p.instance_id = f.instance_id AND p.listed_at = f.t0
+), new AS (
+  SELECT DISTINCT p.instance_id, p.id AS project_id, p.key AS project_key,
+         regexp_replace(p.name, {_EDGE_WS_SQL}, '', 'g') AS name, p.listed_at AS now
+  FROM project_list p JOIN f ON p.instance_id = f.instance_id AND p.listed_at = f.t1
+)
+SELECT coalesce(o.instance_id, n.instance_id) AS instance_id,
+       coalesce(o.project_id, n.project_id) AS project_id,
+       CASE WHEN n.project_id IS NOT NULL THEN n.project_key ELSE o.project_key END AS project_key,
+       CASE WHEN n.project_id IS NOT NULL THEN n.name ELSE o.name END AS name,
+       CASE WHEN o.project_id IS NOT NULL THEN o.is_enabled ELSE false END AS is_enabled,
+       CASE WHEN o.project_id IS NOT NULL THEN o.created_at ELSE n.now END AS created_at,
+       CASE WHEN n.project_id IS NOT NULL THEN n.now ELSE o.updated_at END AS updated_at
+FROM old o FULL OUTER JOIN new n ON o.instance_id = n.instance_id AND o.project_id = n.project_id
+"""
+
+
 # ---- scans ---------------------------------------------------------------------------------
 
 def scan_issue_payloads(spark: SparkSession, root: str) -> DataFrame:
