@@ -41,6 +41,7 @@ from pyspark.sql import types as T
 
 from issuelake.constants import WATERMARK_OVERLAP_MINUTES
 from issuelake.operators.changelog import CHANGE_COLUMNS, flatten_changelog, page_histories, resolve_changelog_fields
+from issuelake.operators.documents import quarantine_payloads
 from issuelake.operators.history import first_done_at, rebuild_field_history
 from issuelake.operators.load import EPOCH, advance_watermarks, floor_minute, payload_hash, table_row_counts
 from issuelake.operators.merge import merge_changelog, merge_issues, refresh_history, replace_field_values
@@ -306,6 +307,10 @@ class SyncState:
     def manifest(self, version: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/manifest/v{version}")
 
+    def quarantine(self, version: int, like: DataFrame) -> DataFrame:
+        """Quarantined documents of a version (read with ``like``'s schema, so an empty table reads back)."""
+        return self.spark.read.schema(like.schema).parquet(f"{self.folder}/tables/v{version}/quarantine")
+
     def commit(self, version: int, tables: dict, watermarks: DataFrame, manifest: DataFrame) -> None:
         """Write tables, then watermarks, then the manifest that makes the version visible."""
         write_tables(tables, f"{self.folder}/tables/v{version}")
@@ -362,8 +367,15 @@ def sync(land: Landing, state: SyncState, rerun: bool = False) -> DataFrame:
     if kept is not None:
         watermarks = kept.select(*watermarks.columns).unionByName(watermarks)
     processed = todo.select("batch").distinct()
+    # Rejected documents of the processed batches, with every reason, kept across versions.
+    rejected = quarantine_payloads(
+        land.validated.withColumn("batch", batch_of(F.col("landed_at"))).join(processed, "batch", "left_semi")
+    ).drop("raw_text")
     if version is not None:
+        old = state.quarantine(version, rejected)
+        rejected = old.unionByName(rejected).dropDuplicates(LOCATOR)
         processed = processed.unionByName(state.manifest(version).select("batch")).distinct()
+    tables["quarantine"] = rejected
     state.commit((version or 0) + 1, tables, watermarks, processed)
     return summary
 
