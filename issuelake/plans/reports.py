@@ -71,7 +71,7 @@ DAILY_RUN_AT = _dt.datetime(2026, 10, 1, 6, 0, 0)
 BATCH_CUTOFF = _dt.datetime(2026, 9, 1, 0, 0, 0)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their landed names) for the
+# Expected-result SQL (DuckDB dialect, tables as views under their landed names) for the
 # lookups whose results plain SQL can state; tests compare the jobs with them.
 
 # Unicode white space at either end of a text (RE2 classes).

@@ -24,6 +24,7 @@ HISTORY = (
 
 
 def _issues(spark):
+    # Made-up issues and values for the test.
     return spark.createDataFrame(
         [
             (1, "1", "High", "login fails", T(2025, 3, 1)),

@@ -1,4 +1,4 @@
-"""The lookup jobs equal their reference SQL run by DuckDB over the same landed tables."""
+"""The lookup jobs equal their expected-result SQL run by DuckDB over the same landed tables."""
 
 import os
 
