@@ -82,6 +82,13 @@ SELECT DISTINCT instance_id, name AS status_name, "statusCategory".key AS status
 FROM status_list
 """
 
+SCAN_FIELD_CATALOG_SQL = """
+SELECT instance_id, fetched_at, id AS field_id, coalesce(nullif(name, ''), id) AS field_name,
+       coalesce(custom, false) AS is_custom, schema.type AS schema_type, schema.items AS schema_items,
+       schema.custom AS custom_type
+FROM field_defs
+"""
+
 SCAN_PROJECT_LOOKUP_SQL = f"""
 SELECT DISTINCT p.instance_id, p.id AS project_id, p.key AS project_key,
        regexp_replace(p.name, {_EDGE_WS_SQL}, '', 'g') AS name, p.is_enabled
