@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from issuelake.llm.common import written
+from issuelake.llm.common import word_count, written
 
 #: Bits of the hash that each look at the histogram adds, and the number of looks.
 LEVEL_BITS, LEVELS = 12, 4
@@ -125,3 +125,12 @@ def mix_sources(docs: DataFrame, thresholds: DataFrame) -> DataFrame:
         .withColumn("copies", F.col("whole") + (F.col("mix_hash") < F.col("below")).cast("int"))
         .drop("mix_source", "whole", "below")
     )
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (``doc_id``, ``text``, ``source``), each as often as the mix takes it; all columns stay."""
+    key = mixing_hash("doc_id", "text")
+    sized = written(docs.select("source", word_count(F.col("text")).alias("size"), key.alias("mix_hash")))
+    whole = docs.select(F.struct("*").alias("row"), "source", key.alias("mix_hash"))
+    taken = mix_sources(whole, mixing_thresholds(sized, source_targets(sized)))
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy")).select("row.*")

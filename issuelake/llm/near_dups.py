@@ -172,14 +172,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each class of near duplicates, that with the smallest id; its columns stay."""
-    found = near_duplicates(docs)
+    """``docs`` with one document of each class of near duplicates, that with the smallest id; all columns stay."""
+    found = near_duplicates(docs.select("doc_id", "text"))
     kept = written(
         found.where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-        .groupBy("class_id").agg(F.min("node").alias("_node"), F.count("*").alias("_rows"))
+        .groupBy("class_id").agg(F.min("node").alias("kept_node"), F.count("*").alias("rows"))
     )
-    row = docs.withColumn("_node", F.xxhash64(F.coalesce("text", F.lit(""))))
-    one = row.join(kept, (row["_node"] == kept["_node"]) & row["doc_id"].eqNullSafe(kept["class_id"])).drop(kept["_node"]).drop("class_id")
-    # Only rows that repeat as they are need to be brought together.
-    repeated = one.where("_rows > 1").dropDuplicates(["doc_id", "_node"])
-    return one.where("_rows = 1").union(repeated).select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"))
+    one = whole.join(kept, (F.col("node") == F.col("kept_node")) & F.col("doc_id").eqNullSafe(F.col("class_id")))
+    # Only rows whose id and text occur again have to be brought together.
+    again = one.where("rows > 1").dropDuplicates(["doc_id", "node"])
+    return one.where("rows = 1").union(again).select("row.*")

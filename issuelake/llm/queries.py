@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuelake.llm import class_model, coding, mixing, near_dups, packing, quality, transducer
+from issuelake.llm import class_model, coding, extraction, licenses, mixing, near_dups, packing, quality, transducer
 from issuelake.llm.common import word_count, written
 from issuelake.session import work_dir
 
@@ -66,3 +66,13 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of every document under a class model of six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return class_model.score_documents(_table(spark, folder, "documents"), held_out)
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extraction.extract_main_text(_table(spark, folder, "pages"))
+
+
+def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The license notices in every document."""
+    return licenses.find_licenses(_table(spark, folder, "documents"))
