@@ -40,6 +40,12 @@ def vtext(v) -> Column:
     return F.try_variant_get(_col(v), "$", "string")
 
 
+def landed_text(v) -> Column:
+    """As ``vtext``, but a number that landed with a fraction of zero keeps it: 5.0 is not 5."""
+    text = vtext(v)
+    return F.when(F.schema_of_variant(_col(v)).rlike(r"^DECIMAL\(\d+,0\)$"), F.concat(text, F.lit(".0"))).otherwise(text)
+
+
 def is_object(v) -> Column:
     return F.try_variant_get(_col(v), "$", "map<string,variant>").isNotNull()
 

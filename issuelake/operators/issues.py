@@ -100,3 +100,52 @@ def pseudonymize_issues(issues: DataFrame) -> DataFrame:
             f"{role}_display_name", F.when(key.isNotNull(), F.concat(F.lit("user-"), _digest(key)))
         ).withColumn(f"{role}_user_key", F.when(key.isNotNull(), F.concat(F.lit("key-"), _digest(key))))
     return out
+
+
+def _pseudonymous_person(person: F.Column) -> F.Column:
+    """A person object with digests for key, name and display name; anything else as it is."""
+    key = F.coalesce(F.nullif(vstr(person, "$.key"), F.lit("")), F.nullif(vstr(person, "$.name"), F.lit("")))
+    null = F.parse_json(F.lit("null"))
+
+    def replaced(name: F.Column, value: F.Column) -> F.Column:
+        kind = F.when(name.isin("key", "name"), "key-").when(name == "displayName", "user-")
+        return F.when(kind.isNull(), value).when(key.isNull(), null).otherwise(F.concat(kind, _digest(key)).cast("variant"))
+
+    parts = F.try_variant_get(person, "$", "map<string,variant>")
+    return F.when(parts.isNotNull(), F.to_variant_object(F.transform_values(parts, replaced))).otherwise(person)
+
+
+def pseudonymize_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with summary, people and change authors of the whole document ``doc`` replaced by digests.
+
+    The digests equal those of ``pseudonymize_issues``.  Comments, links and the values of changes stay, so
+    the result is not anonymous.
+    """
+    summary = F.concat(F.lit("issue-"), _digest(F.col("issue_key"))).cast("variant")
+
+    def field(name: F.Column, value: F.Column) -> F.Column:
+        return (
+            F.when((name == "summary") & F.col("issue_key").isNotNull(), summary)
+            .when(name.isin("assignee", "reporter", "creator"), _pseudonymous_person(value))
+            .otherwise(value)
+        )
+
+    def entry(history: F.Column) -> F.Column:
+        parts = F.try_variant_get(history, "$", "map<string,variant>")
+        return F.to_variant_object(
+            F.transform_values(parts, lambda name, value: F.when(name == "author", _pseudonymous_person(value)).otherwise(value))
+        )
+
+    def log(name: F.Column, value: F.Column) -> F.Column:
+        histories = F.try_variant_get(value, "$", "array<variant>")
+        return F.when((name == "histories") & histories.isNotNull(), F.to_variant_object(F.transform(histories, entry))).otherwise(value)
+
+    def part(name: F.Column, value: F.Column) -> F.Column:
+        inner = F.try_variant_get(value, "$", "map<string,variant>")
+        return (
+            F.when((name == "fields") & inner.isNotNull(), F.to_variant_object(F.transform_values(inner, field)))
+            .when((name == "changelog") & inner.isNotNull(), F.to_variant_object(F.transform_values(inner, log)))
+            .otherwise(value)
+        )
+
+    return docs.withColumn("doc", F.to_variant_object(F.transform_values(F.try_variant_get("doc", "$", "map<string,variant>"), part)))

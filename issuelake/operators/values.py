@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from issuelake.constants import NAMED_TYPES, OPTION_TYPES, VAL_ID_BYTES, VAL_STR_BYTES
 from issuelake.functions import bare_date_midnight, normalize_text, to_storage_time, vget, vstr
-from issuelake.functions.variant import is_object, vhas, vtext
+from issuelake.functions.variant import is_object, landed_text, vhas, vtext
 
 VALUE_COLUMNS = ("instance_id", "issue_id", "field_id", "val_seq", "val_str", "val_num", "val_date", "val_id")
 
@@ -55,7 +55,7 @@ def shred_field_values(current: DataFrame, catalog: DataFrame, zone: str = "+09:
         .when(is_option, vstr(e, "$.value"))
         .when(is_named, vstr(e, "$.name"))
         .when(obj, F.to_json(e))
-        .otherwise(txt)
+        .otherwise(landed_text(e))
     )
     raw_id = (
         F.when(~scalar, F.lit(None).cast("string"))

@@ -772,14 +772,14 @@ def fixture_capture(spark: SparkSession, root: str) -> DataFrame:
     """A pseudonymized sample of the 200 least recently updated CORE issues (instance 1), written as fixtures."""
     import uuid
 
-    from issuelake.operators.issues import issue_column_exprs
+    from issuelake.operators.issues import issue_column_exprs, pseudonymize_documents
 
     land = Landing(spark, root)
     sample = issue_sample(land.docs, 1, "CORE", 200)
     cols = sample.select(*KEY, *issue_column_exprs("doc"), "doc")
     pseudo = pseudonymize_issues(cols)
     out = f"{work_dir(spark)}/fixtures-{uuid.uuid4().hex}"
-    sample.select(F.to_json("doc").alias("payload")).write.mode("overwrite").text(f"{out}/issues")
+    pseudonymize_documents(sample).select(F.to_json("doc").alias("payload")).write.text(f"{out}/issues")
     cat.latest_fetch(land.field_defs).filter(F.col("instance_id") == 1).write.mode("overwrite").json(f"{out}/fields")
     cat.latest_fetch(land.project_list, "listed_at").filter(F.col("instance_id") == 1).write.mode("overwrite").json(f"{out}/projects")
     land.table("status_list").filter(F.col("instance_id") == 1).write.mode("overwrite").json(f"{out}/statuses")
@@ -787,3 +787,27 @@ def fixture_capture(spark: SparkSession, root: str) -> DataFrame:
         *KEY, "issue_key", "summary", "assignee_user_key", "assignee_display_name", "reporter_user_key",
         "reporter_display_name", "updated_at",
     )
+
+
+def pseudonymize_documents_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every current issue's whole document with digests for summary, people and change authors, written as JSON lines."""
+    import uuid
+
+    from issuelake.operators.issues import pseudonymize_documents
+
+    current = Landing(spark, root).backfill.current
+    out = f"{work_dir(spark)}/pseudonymous-{uuid.uuid4().hex}"
+    pseudonymize_documents(current.select(*KEY, "issue_key", "doc")).select(*KEY, F.to_json("doc").alias("document")).write.parquet(out)
+    documents = spark.read.parquet(out)
+    documents.select("document").write.text(f"{out}-lines")
+    doc = F.parse_json("document")
+    authors = F.transform(
+        F.coalesce(F.try_variant_get(doc, "$.changelog.histories", "array<variant>"), F.array()),
+        lambda h: F.coalesce(F.try_variant_get(h, "$.author.key", "string"), F.try_variant_get(h, "$.author.name", "string")),
+    )
+    return documents.select(
+        *KEY, "document", F.try_variant_get(doc, "$.fields.summary", "string").alias("summary"),
+        F.coalesce(F.try_variant_get(doc, "$.fields.creator.key", "string"), F.try_variant_get(doc, "$.fields.creator.name", "string")).alias("creator_user_key"),
+        F.try_variant_get(doc, "$.fields.creator.displayName", "string").alias("creator_display_name"),
+        F.array_sort(F.array_distinct(F.array_compact(authors))).alias("author_user_keys"),
+    )

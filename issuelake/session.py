@@ -35,6 +35,8 @@ def work_dir(spark: SparkSession) -> str:
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         # The setting is static: an unset one can only be filled in on the context.
         d = tempfile.mkdtemp(prefix="issuelake-")
         spark.sparkContext.setCheckpointDir(d)
