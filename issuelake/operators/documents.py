@@ -142,7 +142,7 @@ def quarantine_payloads(validated: DataFrame) -> DataFrame:
     """
     return (
         validated.filter(F.size("reasons") > 0)
-        .select("instance_id", "source_file", "line_no", "doc_pos", "issue_id", "reasons", "raw_text")
+        .select("instance_id", "source_file", "line_no", "doc_pos", "issue_id", "reasons", F.coalesce("raw_text", F.to_json("doc")).alias("raw_text"))
         .dropDuplicates(["source_file", "line_no", "doc_pos"])
     )
 

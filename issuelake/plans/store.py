@@ -67,6 +67,10 @@ class Landing:
     def restricted(self, landed_from=None, landed_before=None) -> "Landing":
         return Landing(self.spark, self.root, self.zone, landed_from, landed_before, self._given_payloads)
 
+    def without_files(self, known: DataFrame) -> "Landing":
+        """This landing without the payloads of the files in ``known`` (its columns identify a landed file)."""
+        return Landing(self.spark, self.root, self.zone, payloads=self.payloads.join(known, known.columns, "left_anti"))
+
     @cached_property
     def payloads(self) -> DataFrame:
         if self._given_payloads is not None:

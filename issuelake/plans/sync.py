@@ -23,18 +23,18 @@ window, so the work scales with the landed data, not with the number of
 batches.
 
 Stored state lives in a state folder: versioned tables, watermarks and a
-manifest of processed batches.  A run writes the tables first, then the
-watermarks, then the manifest; a reader takes the newest version that has a
-manifest, so a run stopped half-way is invisible and the restart processes
-every batch not yet in the manifest.
+manifest of loaded files.  A run writes the tables first, then the
+watermarks, then the manifest; a reader takes the newest version that the
+manifest names, so a run stopped half-way is invisible and the restart loads
+every file not yet in the manifest, whatever hour it landed in.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,6 +62,10 @@ SUMMARY_COLUMNS = (
     "instance_id", "project_id", "fetched", "upserted", "skipped", "parse_failures",
     "changelog_truncated", "max_updated",
 )
+SUMMARY_SCHEMA = (
+    "instance_id int, project_id string, fetched long, upserted long, skipped long, parse_failures long, "
+    "changelog_truncated long, max_updated timestamp_ntz"
+)
 
 
 def batch_of(landed_at: F.Column) -> F.Column:
@@ -156,7 +160,6 @@ def _watermarks(cands: DataFrame, outcomes: DataFrame, start: DataFrame | None)
 
 def replay_outcomes(
     cands: DataFrame, stored: DataFrame | None = None, start_watermarks: DataFrame | None = None,
-    max_rounds: int = 200,
 ) -> DataFrame:
     """Solve a sequence of batches at once: the outcome of each issue in each batch.
 
@@ -181,7 +184,7 @@ def replay_outcomes(
     else:
         since = pairs.withColumn("since", F.lit(None).cast("timestamp_ntz"))
     since = materialize(since)
-    for _ in range(max_rounds):
+    while True:  # each round settles one more batch of every project at least
         out = _outcomes(cands, since, stored, resync)
         nxt = materialize(_watermarks(cands, out, start))
         moved = nxt.alias("n").join(since.alias("o"), PKEY + ["batch"], "full_outer").filter(
@@ -190,7 +193,6 @@ def replay_outcomes(
         if moved.isEmpty():
             return materialize(out)
         since = nxt
-    raise RuntimeError(f"watermarks did not settle within {max_rounds} rounds")
 
 
 def load_summary(cands: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -281,22 +283,33 @@ def apply_outcomes(land: Landing, outcomes: DataFrame, stored: dict | None, now)
     return {"issues": issues, "values": values, "changes": changes, "history": history, "raw": raw}
 
 
+#: A landed file: one that lands again counts as another, and its unchanged issues are then skipped by content.
+LANDED_FILE = ["instance_id", "source_file", "landed_at"]
+
+
 class SyncState:
-    """Versioned tables, watermarks and the manifest of processed batches under one folder."""
+    """Versioned tables, watermarks and the manifest of loaded files under one folder, on any storage that Spark reads.
+
+    The manifest is one Parquet table to which each run appends the files that it loaded.  A version
+    exists once the manifest names it, so a run that stopped before is invisible.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def _versions(self) -> list[int]:
-        d = os.path.join(self.folder, "manifest")
-        if "://" in self.folder or not os.path.isdir(d):
-            return []
-        return sorted(int(n[1:]) for n in os.listdir(d) if n.startswith("v") and os.path.exists(os.path.join(d, n, "_SUCCESS")))
+    def manifest(self) -> DataFrame | None:
+        """Loaded files with the version that first holds them; None before the first run."""
+        try:
+            return self.spark.read.parquet(f"{self.folder}/manifest")
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
 
     def latest(self) -> int | None:
-        v = self._versions()
-        return v[-1] if v else None
+        known = self.manifest()
+        return None if known is None else known.agg(F.max("version")).first()[0]
 
     def tables(self, version: int) -> dict:
         return {n: self.spark.read.parquet(f"{self.folder}/tables/v{version}/{n}") for n in DATA_TABLES}
@@ -304,18 +317,15 @@ class SyncState:
     def watermarks(self, version: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/watermarks/v{version}")
 
-    def manifest(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/manifest/v{version}")
-
     def quarantine(self, version: int, like: DataFrame) -> DataFrame:
         """Quarantined documents of a version (read with ``like``'s schema, so an empty table reads back)."""
         return self.spark.read.schema(like.schema).parquet(f"{self.folder}/tables/v{version}/quarantine")
 
-    def commit(self, version: int, tables: dict, watermarks: DataFrame, manifest: DataFrame) -> None:
-        """Write tables, then watermarks, then the manifest that makes the version visible."""
+    def commit(self, version: int, tables: dict, watermarks: DataFrame, files: DataFrame) -> None:
+        """Write tables, then watermarks, then the manifest rows that make the version visible."""
         write_tables(tables, f"{self.folder}/tables/v{version}")
         watermarks.write.mode("overwrite").parquet(f"{self.folder}/watermarks/v{version}")
-        manifest.write.mode("overwrite").parquet(f"{self.folder}/manifest/v{version}")
+        files.select(*LANDED_FILE, F.lit(version).alias("version")).write.mode("append").parquet(f"{self.folder}/manifest")
 
 
 def _stored_versions(tables: dict) -> DataFrame:
@@ -325,20 +335,24 @@ def _stored_versions(tables: dict) -> DataFrame:
 
 
 def sync(land: Landing, state: SyncState, rerun: bool = False) -> DataFrame:
-    """Load every batch of ``land`` not yet in the state's manifest (all of them when ``rerun``).
+    """Load every landed file that the state's manifest doesn't name (all of them when ``rerun``).
 
+    Loaded files are left out before any payload is parsed; without new ones nothing is written.
     Returns the load summary of the batches processed by this call.
     """
     spark = land.spark
-    version = state.latest()
-    cands = candidate_versions(land)
+    known = state.manifest()
+    version = None if known is None else known.agg(F.max("version")).first()[0]
     stored_tables = start_wm = None
-    todo = cands
     if version is not None:
         stored_tables = state.tables(version)
         start_wm = state.watermarks(version)
         if not rerun:
-            todo = cands.join(state.manifest(version).select("batch"), "batch", "left_anti")
+            land = land.without_files(known.select(*LANDED_FILE))
+    files = materialize(land.payloads.select(*LANDED_FILE).distinct())
+    if version is not None and files.isEmpty():
+        return spark.createDataFrame([], SUMMARY_SCHEMA)
+    todo = candidate_versions(land)
     outcomes = replay_outcomes(
         todo, _stored_versions(stored_tables) if stored_tables else None, start_wm,
     )
@@ -366,17 +380,13 @@ def sync(land: Landing, state: SyncState, rerun: bool = False) -> DataFrame:
     )
     if kept is not None:
         watermarks = kept.select(*watermarks.columns).unionByName(watermarks)
-    processed = todo.select("batch").distinct()
-    # Rejected documents of the processed batches, with every reason, kept across versions.
-    rejected = quarantine_payloads(
-        land.validated.withColumn("batch", batch_of(F.col("landed_at"))).join(processed, "batch", "left_semi")
-    ).drop("raw_text")
+    # Rejected documents of the loaded files, with every reason and their text, kept across versions.
+    rejected = quarantine_payloads(land.validated)
     if version is not None:
         old = state.quarantine(version, rejected)
         rejected = old.unionByName(rejected).dropDuplicates(LOCATOR)
-        processed = processed.unionByName(state.manifest(version).select("batch")).distinct()
     tables["quarantine"] = rejected
-    state.commit((version or 0) + 1, tables, watermarks, processed)
+    state.commit((version or 0) + 1, tables, watermarks, files)
     return summary
 
 
@@ -409,12 +419,6 @@ def table_row_counts_report(spark: SparkSession, root: str) -> DataFrame:
     return table_row_counts({n: first[n] for n in names}, {n: second[n] for n in names})
 
 
-def incremental_refresh(land: Landing, batch: Landing, state: SyncState) -> DataFrame:
-    """Apply one landed batch to the stored tables of ``state``; returns the batch's load summary."""
-    del land
-    return sync(batch, state)
-
-
 def incremental_refresh_report(spark: SparkSession, root: str) -> DataFrame:
     """Tables of payloads landed before 2026-09-01, then the batch landed after, applied twice.
 
@@ -436,14 +440,24 @@ def incremental_refresh_report(spark: SparkSession, root: str) -> DataFrame:
 def run_groups(outcomes: DataFrame, gap_minutes: int = 15) -> DataFrame:
     """Number the runs of ``outcomes``: rows within ``gap_minutes`` of a run's first row belong to it.
 
-    The outcome table is one row per project and run, so it is small; the
-    run starts are found by a window over all of it.
+    There is one time for each run and a few around it, so all of them fit one row.
     """
     starts = outcomes.select("run_at").distinct()
-    w = Window.orderBy("run_at")
-    s = starts.withColumn("_prev", F.lag("run_at").over(w)).withColumn(
-        "_new", F.col("_prev").isNull() | (F.col("run_at") > F.timestamp_add("MINUTE", F.lit(gap_minutes), F.col("_prev")))
-    ).withColumn("run_no", F.sum(F.col("_new").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    seconds = F.unix_seconds(F.col("run_at").cast("timestamp"))
+    # Walk through the times in order: one that is too far from the current run's first time begins the next run.
+    times = starts.agg(F.array_sort(F.collect_list(F.struct(seconds.alias("at"), "run_at"))).alias("times"))
+    none = F.array().cast("array<struct<run_at:timestamp_ntz,run_no:int,first:bigint>>")
+
+    def numbered(runs, t):
+        last = F.try_element_at(runs, F.lit(-1))
+        same = F.coalesce(t["at"] <= last["first"] + 60 * gap_minutes, F.lit(False))
+        return F.concat(runs, F.array(F.struct(
+            t["run_at"].cast("timestamp_ntz").alias("run_at"),
+            F.when(same, last["run_no"]).otherwise(F.coalesce(last["run_no"], F.lit(0)) + 1).alias("run_no"),
+            F.when(same, last["first"]).otherwise(t["at"]).alias("first"),
+        )))
+
+    s = times.select(F.explode(F.aggregate("times", none, numbered)).alias("r")).select("r.run_at", "r.run_no")
     first = s.groupBy("run_no").agg(F.min("run_at").alias("run_start"))
     return outcomes.join(s.select("run_at", "run_no"), "run_at").join(first, "run_no")
 
