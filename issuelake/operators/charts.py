@@ -441,4 +441,10 @@ def filter_asof(
         groups = ["series"]
     # Segments of one issue tile its life from creation, so a snapshot falls
     # in at most one of them and counting segments counts distinct issues.
-    return snapshot_counts(seg, start, end, grain, groups, display_zone), applied_as_current
+    counts = snapshot_counts(seg, start, end, grain, groups, display_zone)
+    if not groups:  # every snapshot has a row, also where no issue matches
+        step = F.expr("INTERVAL 3 MONTH" if grain == "quarter" else f"INTERVAL 1 {grain}")
+        first, last = F.lit(_trunc_py(start, grain)), F.lit(_trunc_py(end, grain))
+        calendar = history.sparkSession.range(1).select(F.explode(F.sequence(first, last, step)).alias("x"))
+        counts = calendar.join(counts, "x", "left").select("x", F.coalesce("y", F.lit(0)).cast("long").alias("y"))
+    return counts, applied_as_current

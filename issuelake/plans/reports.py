@@ -752,9 +752,7 @@ def asof_chart_request(spark: SparkSession, root: str) -> DataFrame:
         t.history, _chart_issues(land, 3), t.values, filters, tracked,
         _dt.date(2025, 10, 1), _dt.date(2026, 9, 30), "month", "+09:00", series_field="status_category",
     )
-    return chart_top_n(counts.select("x", "series", "y").withColumn("x", F.col("x").cast("string")), "count", 100).withColumn(
-        "x", F.col("x").cast("date")
-    )
+    return counts.select("x", "series", "y")  # a time axis has no remainder to fold
 
 
 # ---- export --------------------------------------------------------------------------------
