@@ -108,6 +108,7 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[tuple[in
     n = np.zeros(capacity + 1, dtype=np.int64)
     for length, count in counts.items():
         n[length] = count
+    all_ = n.copy()
     lengths, plan, rest = _Lengths(n), [], np.zeros(capacity + 1, dtype=np.int64)
     for longest in range(capacity, 0, -1):
         while n[longest]:
@@ -126,7 +127,8 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[tuple[in
             times = lengths.times(combination)
             lengths.take(combination, times)
             plan.append((combination, times))
-    return plan + _best_fit(rest, capacity)
+    # With few pieces, exact combinations can use up the short ones that others need.
+    return min(plan + _best_fit(rest, capacity), _best_fit(all_, capacity), key=lambda p: sum(times for _, times in p))
 
 
 def _best_fit(n: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
@@ -171,7 +173,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """
     grouped = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", "start", "ids_crc32"), F.lit(GROUPS)))
     # At most capacity * GROUPS rows, whatever the number of pieces.
-    table = grouped.groupBy("length", "part").count().orderBy("length", "part").toPandas()
+    table = grouped.groupBy("length", "part").count().orderBy("length", "part").toArrow().to_pandas()
     table["before"] = table.groupby("length")["count"].cumsum() - table["count"]
     counts = table.groupby("length")["count"].sum()
     places = _places(plan_sequences({int(k): int(v) for k, v in counts.items()}, capacity))

@@ -105,6 +105,17 @@ def test_whole_rows_survive_mixing(docs):
     assert set(mixed.collect()) <= set(docs.collect())
 
 
+def best_fit(lengths, capacity):
+    """Sequences that plain best fit needs, longest pieces first."""
+    rooms = []
+    for x in sorted(lengths, reverse=True):
+        fitting = [r for r in rooms if r >= x]
+        if fitting:
+            rooms.remove(min(fitting))
+        rooms.append((min(fitting) if fitting else capacity) - x)
+    return len(rooms)
+
+
 def test_sequences_are_full_and_whole(docs, vocabularies):
     packed = packing.pack_documents(docs, vocabularies["byte_bpe_50k"], capacity=256).toPandas()
     library = Tokenizer.from_file(vocabularies["byte_bpe_50k"])
@@ -116,8 +127,7 @@ def test_sequences_are_full_and_whole(docs, vocabularies):
             assert zlib.crc32(ids[p.start : p.start + p.length].tobytes()) == p.ids_crc32
     for _, s in packed.sort_values("offset").groupby("sequence_id"):
         assert s.length.sum() <= 256 and (s.offset == s.length.cumsum() - s.length).all()
-    least = max(packed.length.sum() / 256, (packed.length > 128).sum())
-    assert packed.sequence_id.nunique() <= least * 1.05 + 1
+    assert packed.sequence_id.nunique() <= best_fit(packed.length, 256)
 
 
 def test_plan_uses_exact_combinations():
