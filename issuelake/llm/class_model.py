@@ -67,8 +67,8 @@ def _most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
     """Hashes and counts of the words above a frequency that at most ``most`` words exceed, by ascending hash."""
     levels = counts.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
     fits = levels["n"][levels["words"].cumsum() <= most]
-    rows = counts.where(F.col("n") >= int(fits.min() if len(fits) else 1 << 62)).toPandas()
-    words, n = rows["word"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
+    rows = counts.where(F.col("n") >= int(fits.min() if len(fits) else 1 << 62)).toArrow()  # as Row objects they would take ten times the memory
+    words, n = rows["word"].to_numpy().astype(np.int64).view(np.uint64), rows["n"].to_numpy().astype(np.int64)
     order = np.argsort(words)
     return words[order], n[order]
 
