@@ -28,6 +28,8 @@ SIZE, BAND = 64, 4
 WORDS, SIMILAR = 5, 0.8
 #: Pairs that agree in fewer registers are five standard deviations below ``SIMILAR``.
 LEAST_AGREEING = 35
+#: Texts of a band that are numbered in one task.
+PART = 4096
 
 
 def signatures(elements: np.ndarray, per_text: np.ndarray, size: int = SIZE) -> np.ndarray:
@@ -132,6 +134,22 @@ def _verified(pairs: DataFrame, docs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(grouped: DataFrame) -> DataFrame:
+    """``grouped`` (``node``, ``band``) without lone texts, with ``n``, the texts of the band, and ``rank`` from 1 among them.
+
+    Large groups are numbered in parts side by side.
+    """
+    sizes = grouped.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    parted = grouped.join(sizes, "band").withColumn("part", F.expr(f"pmod(xxhash64(node), n div {PART} + 1)"))
+    upto = Window.partitionBy("band").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = parted.where(F.col("n") >= PART).groupBy("band", "part").count().select("band", "part", F.sum("count").over(upto).alias("before"))
+    own = F.row_number().over(Window.partitionBy("band", "part").orderBy("node"))
+    return (
+        parted.withColumn("own", own).join(before, ["band", "part"], "left")
+        .select("node", "band", "n", (F.col("own") + F.coalesce("before", F.lit(0))).alias("rank"))
+    )
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``node`` (hash of the text), ``class_id`` and ``class_size`` of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -140,27 +158,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     signed = written(_signed(docs))
     texts = written(signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.first("bands").alias("bands")))
-    by_band = Window.partitionBy("band")
-    grouped = texts.select("node", F.explode("bands").alias("band"))
-    shared = grouped.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    groups = written(grouped.join(shared, "band").withColumn("rank", F.row_number().over(by_band.orderBy("node"))))
-    largest = groups.agg(F.max("n")).first()[0] or 0
+    groups = written(_numbered(texts.select("node", F.explode("bands").alias("band"))).withColumn("root", F.col("node")))
     roots = None
     first, last = 1, 1
-    while first < largest:
-        here = groups.where(F.col("n") > first)
-        if roots is None:
-            here = here.withColumn("root", F.col("node"))
-        else:
-            here = here.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        leaders = here.where(F.col("rank").between(first, last)).select("band", F.col("node").alias("a"), F.col("root").alias("of"), F.col("rank").alias("before"))
-        pairs = written(here.join(leaders, "band").where("rank > before AND root != of").select("a", F.col("node").alias("b")).distinct())
+    while not groups.isEmpty():
+        leaders = groups.where(F.col("rank").between(first, last)).select("band", F.col("node").alias("a"), F.col("root").alias("of"), F.col("rank").alias("before"))
+        pairs = written(groups.join(leaders, "band").where("rank > before AND root != of").select("a", F.col("node").alias("b")).distinct())
         if not pairs.isEmpty():
             links = _verified(pairs, docs, texts)
             if roots is not None:
                 links = links.union(roots.select("node", "root"))
             roots = connected(links)
+            groups = groups.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         first, last = last + 1, 16 * last
+        # A group whose texts are all in one class, or all compared, is done.
+        several = groups.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        groups = written(groups.where(F.col("n") > first).join(several.select("band"), "band", "left_semi"))
     members = signed.select("doc_id", "node")
     if roots is not None:
         members = members.join(roots, "node", "left")
