@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from issuelake.llm.common import written
+from issuelake.llm.common import spans, written
 from issuelake.llm.tokens import byte_pairs
 
 #: Longest code in bits: the decoding table has 2**LONGEST entries.
@@ -89,14 +89,14 @@ class CanonicalCode:
         order = np.lexsort((ids, lengths))
         ids, lengths = np.asarray(ids)[order], np.asarray(lengths)[order]
         self.longest = int(lengths[-1]) if len(ids) else 1
-        spans = np.int64(1) << (self.longest - lengths)  # table entries that start with the code
-        starts = np.cumsum(spans) - spans
+        entries = np.int64(1) << (self.longest - lengths)  # table entries that start with the code
+        starts = np.cumsum(entries) - entries
         self.bits, self.code = np.zeros(int(ids.max(initial=0)) + 1, np.int64), np.zeros(int(ids.max(initial=0)) + 1, np.uint64)
         self.bits[ids], self.code[ids] = lengths, (starts >> (self.longest - lengths)).astype(np.uint64)
         self.table_id = np.zeros(1 << self.longest, np.uint32)
-        self.table_id[: int(spans.sum())] = np.repeat(ids, spans)
+        self.table_id[: int(entries.sum())] = np.repeat(ids, entries)
         self.table_bits = np.ones(1 << self.longest, np.int64)
-        self.table_bits[: int(spans.sum())] = np.repeat(lengths, spans)
+        self.table_bits[: int(entries.sum())] = np.repeat(lengths, entries)
 
     def encode(self, ids: np.ndarray, per_doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Bytes of all documents, each starting at a byte; where each starts, with the end; the bit at which each id starts."""
@@ -149,15 +149,17 @@ def write_store(docs: DataFrame, path: str, vocabulary: str, end_id: int = 1, sh
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = CanonicalCode(*code.value)
-        for batch in batches:
-            per_doc = np.array([len(x) // 4 for x in batch["ids"]], np.int64)
-            data, at, place = coder.encode(np.frombuffer(b"".join(batch["ids"]), "<u4"), per_doc)
-            data, first = data.tobytes(), np.cumsum(per_doc) - per_doc
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"].astype("Int64"), "n_tokens": per_doc,
-                "blocks": [place[f : f + n : BLOCK] - 8 * a for f, n, a in zip(first, per_doc, at)],
-                "data": [data[a:b] for a, b in zip(at, at[1:])],
-            })
+        for whole in batches:
+            for a, b in spans([len(x) for x in whole["ids"]]):
+                batch = whole.iloc[a:b]
+                per_doc = np.array([len(x) // 4 for x in batch["ids"]], np.int64)
+                data, at, place = coder.encode(np.frombuffer(b"".join(batch["ids"]), "<u4"), per_doc)
+                data, first = data.tobytes(), np.cumsum(per_doc) - per_doc
+                yield pd.DataFrame({
+                    "doc_id": batch["doc_id"].astype("Int64").array, "n_tokens": per_doc,
+                    "blocks": [place[f : f + n : BLOCK] - 8 * a for f, n, a in zip(first, per_doc, at)],
+                    "data": [data[a:b] for a, b in zip(at, at[1:])],
+                })
 
     # Quantiles of the ids bound the shards: one number per shard.
     bounds = sorted(set(tokens.agg(F.percentile_approx("doc_id", [i / shards for i in range(1, shards)] or [0.5], 10_000)).first()[0] or []))
@@ -180,19 +182,21 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = CanonicalCode(*code.value)
-        for batch in batches:
-            n = batch["n_tokens"].to_numpy(np.int64)
-            n_blocks = -(-n // BLOCK)
-            size = np.array([len(x) for x in batch["data"]], np.int64)
-            starts = np.concatenate([*batch["blocks"], np.zeros(0, np.int64)]) + np.repeat(8 * (np.cumsum(size) - size), n_blocks)
-            counts = np.full(int(n_blocks.sum()), BLOCK, np.int64)
-            counts[np.cumsum(n_blocks) - 1] = n - (n_blocks - 1) * BLOCK
-            ids = coder.decode(np.frombuffer(b"".join(batch["data"]), np.uint8), starts.astype(np.int64), counts).astype("<u4").tobytes()
-            ends = np.cumsum(n)
-            yield pd.DataFrame({
-                "shard": batch["shard"], "doc_id": batch["doc_id"].astype("Int64"),
-                "ids": [ids[4 * (e - k) : 4 * e] for e, k in zip(ends, n)],
-            })
+        for whole in batches:
+            for a, b in spans((4 * whole["n_tokens"]).tolist()):
+                batch = whole.iloc[a:b]
+                n = batch["n_tokens"].to_numpy(np.int64)
+                n_blocks = -(-n // BLOCK)
+                size = np.array([len(x) for x in batch["data"]], np.int64)
+                starts = np.concatenate([*batch["blocks"], np.zeros(0, np.int64)]) + np.repeat(8 * (np.cumsum(size) - size), n_blocks)
+                counts = np.full(int(n_blocks.sum()), BLOCK, np.int64)
+                counts[np.cumsum(n_blocks) - 1] = n - (n_blocks - 1) * BLOCK
+                ids = coder.decode(np.frombuffer(b"".join(batch["data"]), np.uint8), starts.astype(np.int64), counts).astype("<u4").tobytes()
+                ends = np.cumsum(n)
+                yield pd.DataFrame({
+                    "shard": batch["shard"].array, "doc_id": batch["doc_id"].astype("Int64").array,
+                    "ids": [ids[4 * (e - k) : 4 * e] for e, k in zip(ends, n)],
+                })
 
     return stored.mapInPandas(decode, "shard int, doc_id long, ids binary")
 

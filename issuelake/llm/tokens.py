@@ -16,7 +16,7 @@ import regex
 import tiktoken
 
 #: Distinct parts that a worker remembers; it starts anew beyond them, so its memory is bounded.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 18
 
 
 def _byte_letters() -> dict[str, int]:
