@@ -7,7 +7,9 @@ likeness.  An element is followed only until its next arrival is later than all
 hold, so nearly all elements are looked at once.
 
 Texts that agree in a band of registers are candidates; those whose sets of runs have a Jaccard
-likeness of at least ``SIMILAR`` are linked, and linked texts form a class.  Within a band's group
+likeness of at least ``SIMILAR`` are linked, and linked texts form a class.  Texts with too many runs
+that no other candidate has can't be alike to any and are left out before pairs are formed, which spares
+the comparison of texts that share only a passage.  Within a band's group
 texts are compared with a few leaders at first and later only with texts of other classes, so a large
 group of copies takes about one comparison for each copy, yet no link between classes is missed.
 """
@@ -102,15 +104,8 @@ def connected(links: DataFrame) -> DataFrame:
         state = now
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) of texts whose sets of word runs are alike."""
-    agreeing = F.size(F.filter(F.zip_with("left", "right", lambda x, y: x == y), lambda same: same))
-    likely = written(
-        pairs.join(texts.select(F.col("node").alias("a"), F.col("signature").alias("left")), "a")
-        .join(texts.select(F.col("node").alias("b"), F.col("signature").alias("right")), "b")
-        .where(agreeing >= LEAST_AGREEING)
-        .select("a", "b")
-    )
+def _run_sets(nodes: DataFrame, docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node`` and ``runs``, the distinct hashed runs of words, of the texts in ``nodes``."""
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -120,11 +115,42 @@ def _verified(pairs: DataFrame, docs: DataFrame, texts: DataFrame) -> DataFrame:
                 parts = np.split((elements >> np.uint64(32)).astype(np.uint32).view(np.int32), np.cumsum(n)[:-1])
                 yield pd.DataFrame({"node": batch["node"].iloc[a:b].to_numpy(), "runs": [np.unique(x) for x in parts]})
 
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(texts.select("node", "doc_id"), "node")
+    wanted = written(texts.select("node", "doc_id").join(nodes, "node", "left_semi"))
     chosen = docs.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"), F.col("doc_id").cast("long").alias("doc_id"), "text").join(
         wanted, ["node", "doc_id"], "left_semi"
     )
-    sets = written(chosen.mapInPandas(runs, "node long, runs array<int>")).dropDuplicates(["node"])
+    return written(chosen.mapInPandas(runs, "node long, runs array<int>").dropDuplicates(["node"]))
+
+
+def _promising(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """``node``, ``band``, ``size`` and ``reach`` of the texts in ``groups`` (``node``, ``band``) that can be alike to another.
+
+    Runs that occur in no other text of all groups can't be shared.  The rest bounds the likeness from
+    above: a text is alike only to texts of at most ``reach`` runs.  No pair that is alike gets lost.
+    """
+    present = sets.join(groups.select("node").distinct(), "node", "left_semi")
+    own = (
+        present.select("node", F.explode("runs").alias("run")).groupBy("run").agg(F.count("*").alias("texts"), F.min("node").alias("node"))
+        .where("texts = 1").groupBy("node").agg(F.count("*").alias("own"))
+    )
+    size = F.size("runs")
+    shared = size - F.coalesce("own", F.lit(0))
+    reach = F.floor(shared * ((1 + SIMILAR) / SIMILAR) + 1e-6) - size
+    measured = written(present.join(own, "node", "left").select("node", size.alias("size"), reach.alias("reach")))
+    near = groups.select("node", "band").join(measured.where(F.col("reach") >= F.floor(SIMILAR * F.col("size"))), "node")
+    least = near.groupBy("band").agg(F.min("size").alias("least"), F.count("*").alias("texts")).where("texts > 1")
+    return written(near.join(least, "band").where("reach >= least").select("node", "band", "size", "reach"))
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) of texts whose sets of word runs are alike."""
+    agreeing = F.size(F.filter(F.zip_with("left", "right", lambda x, y: x == y), lambda same: same))
+    likely = written(
+        pairs.join(texts.select(F.col("node").alias("a"), F.col("signature").alias("left")), "a")
+        .join(texts.select(F.col("node").alias("b"), F.col("signature").alias("right")), "b")
+        .where(agreeing >= LEAST_AGREEING)
+        .select("a", "b")
+    )
     both = F.size(F.array_intersect("left", "right"))
     return (
         likely.join(sets.select(F.col("node").alias("a"), F.col("runs").alias("left")), "a")
@@ -135,18 +161,19 @@ def _verified(pairs: DataFrame, docs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _numbered(grouped: DataFrame) -> DataFrame:
-    """``grouped`` (``node``, ``band``) without lone texts, with ``n``, the texts of the band, and ``rank`` from 1 among them.
+    """``grouped`` without lone texts, with ``n``, the texts of the band, and ``rank`` from 1 among them.
 
-    Large groups are numbered in parts side by side.
+    Texts with the fewest runs of their own come first, as they are alike to most others.  Large groups
+    are numbered in parts side by side.
     """
     sizes = grouped.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     parted = grouped.join(sizes, "band").withColumn("part", F.expr(f"pmod(xxhash64(node), n div {PART} + 1)"))
     upto = Window.partitionBy("band").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = parted.where(F.col("n") >= PART).groupBy("band", "part").count().select("band", "part", F.sum("count").over(upto).alias("before"))
-    own = F.row_number().over(Window.partitionBy("band", "part").orderBy("node"))
+    own = F.row_number().over(Window.partitionBy("band", "part").orderBy(F.desc(F.col("reach") / F.col("size")), "node"))
     return (
         parted.withColumn("own", own).join(before, ["band", "part"], "left")
-        .select("node", "band", "n", (F.col("own") + F.coalesce("before", F.lit(0))).alias("rank"))
+        .select("node", "band", "size", "reach", "n", (F.col("own") + F.coalesce("before", F.lit(0))).alias("rank"))
     )
 
 
@@ -158,14 +185,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     signed = written(_signed(docs))
     texts = written(signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.first("bands").alias("bands")))
-    groups = written(_numbered(texts.select("node", F.explode("bands").alias("band"))).withColumn("root", F.col("node")))
+    banded = texts.select("node", F.explode("bands").alias("band"))
+    groups = written(banded.join(banded.groupBy("band").count().where("count > 1"), "band", "left_semi"))
+    sets = _run_sets(groups.select("node").distinct(), docs, texts)
+    # Texts that the first look rules out no longer share runs with the others.
+    groups = written(_numbered(_promising(_promising(groups, sets), sets)).withColumn("root", F.col("node")))
     roots = None
     first, last = 1, 1
     while not groups.isEmpty():
-        leaders = groups.where(F.col("rank").between(first, last)).select("band", F.col("node").alias("a"), F.col("root").alias("of"), F.col("rank").alias("before"))
-        pairs = written(groups.join(leaders, "band").where("rank > before AND root != of").select("a", F.col("node").alias("b")).distinct())
+        leaders = groups.where(F.col("rank").between(first, last)).select(
+            "band", F.col("node").alias("a"), F.col("root").alias("of"), F.col("rank").alias("before"),
+            F.col("size").alias("least"), F.col("reach").alias("most"),
+        )
+        alike = "rank > before AND root != of AND size <= most AND least <= reach"
+        pairs = written(groups.join(leaders, "band").where(alike).select("a", F.col("node").alias("b")).distinct())
         if not pairs.isEmpty():
-            links = _verified(pairs, docs, texts)
+            links = _verified(pairs, texts, sets)
             if roots is not None:
                 links = links.union(roots.select("node", "root"))
             roots = connected(links)
