@@ -87,21 +87,21 @@ def _signed(docs: DataFrame) -> DataFrame:
 def connected(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it is connected with, for all nodes of ``links`` (``a``, ``b``).
 
-    Each round hangs the neighbours of a node on the smallest of them, which halves distances.
+    Each round hangs the neighbours of a node on the smallest of them, which halves distances, until
+    every node hangs on a root that hangs on none.
     """
     edges = written(links.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).where("low < high").distinct())
-    state = None
+    ends = F.explode(F.array(F.struct(F.col("high").alias("node"), F.lit(1).alias("hangs")), F.struct(F.col("low").alias("node"), F.lit(0).alias("hangs"))))
     while True:
+        nodes = edges.select(ends.alias("end")).groupBy("end.node").agg(F.sum("end.hangs").alias("hangs"), F.count("*").alias("all"))
+        if nodes.where("hangs > 0 AND all > 1").isEmpty():
+            return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
         both = edges.union(edges.select("high", "low")).toDF("node", "next")
         least = both.groupBy("node").agg(F.min("next").alias("least")).select("node", F.least("node", "least").alias("least"))
         large = both.join(least, "node").where("next > node").select(F.col("least").alias("low"), F.col("next").alias("high")).distinct()
         least = large.groupBy("high").agg(F.min("low").alias("least"))
         small = large.join(least, "high").select(F.col("least").alias("to"), F.explode(F.array("low", "high")).alias("from"))
         edges = written(small.where("to < from").select(F.col("to").alias("low"), F.col("from").alias("high")).distinct())
-        now = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(low, high))")).first()
-        if now == state:
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
-        state = now
 
 
 def _run_sets(nodes: DataFrame, docs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -205,7 +205,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 links = links.union(roots.select("node", "root"))
             roots = connected(links)
             groups = groups.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        first, last = last + 1, 16 * last
+        first, last = last + 1, 64 * last
         # A group whose texts are all in one class, or all compared, is done.
         several = groups.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
         groups = written(groups.where(F.col("n") > first).join(several.select("band"), "band", "left_semi"))
