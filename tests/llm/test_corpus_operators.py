@@ -226,6 +226,9 @@ def test_near_duplicate_classes(spark):
             for _ in range(r.randrange(3)):
                 copy[r.randrange(len(copy))] = "changed"
             texts.append(" ".join(copy))
+    passage = prose(2000, 60)
+    texts += [f"{prose(2100 + i, 20 + 5 * i)} {passage}" for i in range(12)]  # one passage in otherwise different texts
+    texts += [f"{passage} {' '.join(f'new{i}x{k}' for k in range(i))}" for i in range(0, 24, 3)]  # on both sides of the limit
     texts += ["", None, "two words", "two words", "two other"]
     got = {x.doc_id: x.class_id for x in near_dups.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     sets = [{tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))} if (w := (t or "").split()) else set() for t in texts]
