@@ -46,6 +46,11 @@ def landed_text(v) -> Column:
     return F.when(F.schema_of_variant(_col(v)).rlike(r"^DECIMAL\(\d+,0\)$"), F.concat(text, F.lit(".0"))).otherwise(text)
 
 
+def text_number(text: Column) -> Column:
+    """The number in ``text``, else NULL.  A cast alone also reads the type suffixes of ``1d`` and ``1f``."""
+    return F.when(~text.rlike(r"[dDfF]\s*$"), text.try_cast("double"))
+
+
 def is_object(v) -> Column:
     return F.try_variant_get(_col(v), "$", "map<string,variant>").isNotNull()
 

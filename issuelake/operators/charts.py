@@ -159,7 +159,7 @@ def chart_by_unified_field(
     fv = (
         values.filter(F.col("val_str").isNotNull())
         .join(F.broadcast(members), ["instance_id", "field_id"], "left_semi")
-        .join(F.broadcast(aliases), ["instance_id", "field_id", "val_str"], "left")
+        .join(aliases, ["instance_id", "field_id", "val_str"], "left")
         .select(*KEY, F.coalesce("canonical_value", "val_str").alias("_axis"))
         .distinct()
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from issuelake.constants import TIME_TRACKING_FIELDS
 from issuelake.functions import bare_date, to_storage_time, vget, vstr
-from issuelake.functions.variant import vtext
+from issuelake.functions.variant import text_number, vtext
 from issuelake.sources.payloads import latest_per_issue
 
 REASONS = (
@@ -48,7 +48,7 @@ def _bad_value(e: F.Column, t: F.Column, kind: str, zone: str) -> F.Column:
     txt = vtext(e)
     present = e.isNotNull() & ~F.is_variant_null(e)
     if kind == "number":
-        return present & (t == "number") & txt.try_cast("double").isNull()
+        return present & (t == "number") & text_number(txt).isNull()
     return present & (
         ((t == "date") & bare_date(txt).isNull())
         | ((t == "datetime") & (F.coalesce(txt, F.lit("")) != "") & to_storage_time(txt, zone).isNull())
@@ -97,7 +97,7 @@ def with_validation(docs: DataFrame, catalog: DataFrame, zone: str = "+09:00") -
 
     def bad_time_field(fid: str) -> F.Column:
         v = vget(doc, f"$.fields.{fid}")
-        return v.isNotNull() & ~F.is_variant_null(v) & vtext(v).try_cast("double").isNull()
+        return v.isNotNull() & ~F.is_variant_null(v) & text_number(vtext(v)).isNull()
 
     bad_time = F.lit(False)
     for fid in TIME_TRACKING_FIELDS:

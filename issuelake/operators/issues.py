@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from issuelake.constants import NAME_BYTES, SHORT_NAME_BYTES, SUMMARY_BYTES, UNDEFINED_CATEGORY
 from issuelake.functions import bare_date, normalize_text, to_storage_time, vget, vstr
-from issuelake.functions.variant import vtext
+from issuelake.functions.variant import text_number, vtext
 
 ISSUE_COLUMNS = (
     "instance_id", "issue_id", "project_id", "issue_key", "issue_type_name", "status_name",
@@ -24,7 +24,7 @@ def _user_key(doc, role: str) -> F.Column:
 
 
 def _seconds(doc, fid: str) -> F.Column:
-    return vtext(vget(doc, f"$.fields.{fid}")).try_cast("double").try_cast("bigint")
+    return text_number(vtext(vget(doc, f"$.fields.{fid}"))).try_cast("bigint")
 
 
 def issue_column_exprs(doc="doc", zone: str = "+09:00") -> list[F.Column]:

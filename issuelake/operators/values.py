@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from issuelake.constants import NAMED_TYPES, OPTION_TYPES, VAL_ID_BYTES, VAL_STR_BYTES
 from issuelake.functions import bare_date_midnight, normalize_text, to_storage_time, vget, vstr
-from issuelake.functions.variant import is_object, landed_text, vhas, vtext
+from issuelake.functions.variant import is_object, landed_text, text_number, vhas, vtext
 
 VALUE_COLUMNS = ("instance_id", "issue_id", "field_id", "val_seq", "val_str", "val_num", "val_date", "val_id")
 
@@ -66,7 +66,7 @@ def shred_field_values(current: DataFrame, catalog: DataFrame, zone: str = "+09:
         "instance_id", "issue_id", "field_id",
         F.col("val_seq").cast("int").alias("val_seq"),
         normalize_text(raw_str, VAL_STR_BYTES).alias("val_str"),
-        F.when(t == "number", txt.try_cast("double")).alias("val_num"),
+        F.when(t == "number", text_number(txt)).alias("val_num"),
         F.when(t == "date", bare_date_midnight(txt))
         .when(t == "datetime", to_storage_time(txt, zone))
         .alias("val_date"),

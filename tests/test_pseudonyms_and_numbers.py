@@ -4,7 +4,7 @@ import glob
 
 from pyspark.sql import functions as F
 
-from issuelake.functions.variant import landed_text
+from issuelake.functions.variant import landed_text, text_number
 from issuelake.operators.issues import pseudonymize_documents
 
 DOCUMENT = """{"id": "7", "key": "CORE-7", "fields": {"summary": "Secret plan", "creator": {"key": "jdoe", "displayName": "Jo Doe"},
@@ -27,3 +27,9 @@ def test_number_texts_stay_as_landed(spark):
     texts = ["5", "5.0", "0.5", "true", '"5.0"', '"x"']
     df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", landed_text(F.parse_json("t")).alias("text"))
     assert [r.text for r in df.collect()] == ["5", "5.0", "0.5", "true", "5.0", "x"]
+
+
+def test_only_numbers_are_numbers(spark):
+    texts = ["5", " -0.5 ", "1e3", "1d", "2F", "x", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(text_number(F.col("t")).alias("number"))
+    assert [r.number for r in df.collect()] == [5.0, -0.5, 1000.0, None, None, None, None, None]
