@@ -178,9 +178,10 @@ def _numbered(grouped: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``node`` (hash of the text), ``class_id`` and ``class_size`` of every row of ``docs`` (``doc_id``, ``text``).
+    """``doc_id``, ``node`` (hash of the text), ``root``, ``class_id`` and ``class_size`` of every row of ``docs`` (``doc_id``, ``text``).
 
-    The class id is the smallest document id of the class.  Equal texts are always in one class, null
+    The root, a node of the class, tells classes apart.  The class id is the smallest document id of the
+    class; classes without ids have none, and repeated ids can give several classes the same.  Equal texts are always in one class, null
     and empty ones included.  Texts of fewer than five words are alike only if all words are equal.
     """
     signed = written(_signed(docs))
@@ -216,18 +217,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         members = members.withColumn("root", F.lit(None).cast("long"))
     members = written(members.withColumn("root", F.coalesce("root", "node")))
     classes = members.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
-    return members.join(classes, "root").select("doc_id", "node", "class_id", "class_size")
+    return members.join(classes, "root").select("doc_id", "node", "root", "class_id", "class_size")
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each class of near duplicates, that with the smallest id; all columns stay."""
     found = near_duplicates(docs.select("doc_id", "text"))
-    kept = written(
-        found.where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-        .groupBy("class_id").agg(F.min("node").alias("kept_node"), F.count("*").alias("rows"))
-    )
+    rows = found.groupBy("root", "node", "doc_id").agg(F.count("*").alias("rows"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "node", "rows")).alias("first")
+    kept = written(rows.groupBy("root").agg(first).select(F.col("first.node").alias("kept_node"), F.col("first.doc_id").alias("kept_id"), "first.rows"))
     whole = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"))
-    one = whole.join(kept, (F.col("node") == F.col("kept_node")) & F.col("doc_id").eqNullSafe(F.col("class_id")))
+    one = whole.join(kept, (F.col("node") == F.col("kept_node")) & F.col("doc_id").eqNullSafe(F.col("kept_id")))
     # Only rows whose id and text occur again have to be brought together.
     again = one.where("rows > 1").dropDuplicates(["doc_id", "node"])
     return one.where("rows = 1").union(again).select("row.*")

@@ -248,6 +248,13 @@ def test_one_of_each_class_stays(docs):
     assert len(texts) == len(set(texts)) == len({r.text or "" for r in docs.collect()})
 
 
+def test_missing_and_repeated_ids_lose_no_text(spark):
+    rows = [(None, prose(i)) for i in range(5)] + [(7, prose(i)) for i in range(10, 14)] + [(None, prose(2)), (7, prose(11)), (3, prose(12))]
+    kept = near_dups.without_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted({text for _, text in rows})
+    assert (3, prose(12)) in kept
+
+
 def test_empty_tables(spark, vocabularies, tmp_path):
     none = spark.createDataFrame([], SCHEMA)
     assert transducer.count_tokens(none, vocabularies["byte_bpe_50k"]).isEmpty()
