@@ -116,9 +116,8 @@ def _run_sets(nodes: DataFrame, docs: DataFrame, texts: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"node": batch["node"].iloc[a:b].to_numpy(), "runs": [np.unique(x) for x in parts]})
 
     wanted = written(texts.select("node", "doc_id").join(nodes, "node", "left_semi"))
-    chosen = docs.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"), F.col("doc_id").cast("long").alias("doc_id"), "text").join(
-        wanted, ["node", "doc_id"], "left_semi"
-    )
+    whole = docs.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    chosen = whole.join(wanted, (whole["node"] == wanted["node"]) & whole["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
     return written(chosen.mapInPandas(runs, "node long, runs array<int>").dropDuplicates(["node"]))
 
 

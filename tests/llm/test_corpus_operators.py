@@ -255,6 +255,13 @@ def test_missing_and_repeated_ids_lose_no_text(spark):
     assert (3, prose(12)) in kept
 
 
+def test_near_copies_without_ids_are_linked(spark):
+    base = prose(50, 200)
+    rows = [(None, base), (None, base + " more"), (4, base + " other end")]
+    got = near_dups.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.class_id, r.class_size) for r in got} == {(4, 3)}
+
+
 def test_empty_tables(spark, vocabularies, tmp_path):
     none = spark.createDataFrame([], SCHEMA)
     assert transducer.count_tokens(none, vocabularies["byte_bpe_50k"]).isEmpty()
