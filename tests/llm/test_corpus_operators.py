@@ -216,6 +216,21 @@ def test_class_model(spark):
     assert sum(r.score for r in held) > 0.85 * sum(r.base_score for r in held)
 
 
+def test_rare_words_have_classes_of_their_context(spark, monkeypatch):
+    # Two made-up languages with many words each; few words begin the exchange, and workers hold few.
+    monkeypatch.setattr(class_model, "CLUSTERED", 12)
+    monkeypatch.setattr(class_model, "HELD", 60)
+
+    def text(seed):
+        r = random.Random(seed)
+        return " ".join("ab"[seed % 2] + str(int(100 * r.random() ** 2)) for _ in range(100))
+
+    df = spark.createDataFrame([(i, text(i)) for i in range(200)], "doc_id long, text string")
+    held = [r for r in class_model.score_documents(df, F.col("doc_id") % 5 == 2).collect() if r.held_out]
+    # Knowing the language halves the choice of words, which is worth log10(2) a word.
+    assert sum(r.score - r.base_score for r in held) > 0.8 * 0.301 * sum(r.n_tokens for r in held)
+
+
 def test_near_duplicate_classes(spark):
     r = random.Random(4)
     texts = []
