@@ -201,6 +201,27 @@ def test_notices_are_found(spark):
     assert got == {(0, "MIT (text)"), (1, "MIT")}
 
 
+@pytest.mark.parametrize("statement, license", [
+    ("Licensed under the MIT License", "MIT"), ("SPDX-License-Identifier: MIT", "MIT"), ("available under an MIT licence", "MIT"),
+    ("Licensed under the Apache License 2.0", "Apache-2.0"), ("licensed under Apache-2.0", "Apache-2.0"),
+    ("subject to the terms of the Mozilla Public License, v. 2.0", "MPL-2.0"), ("released under the 2-clause BSD license", "BSD-2-Clause"),
+    ("under the ISC license", "ISC"), ("distributed under the GNU LGPL v2.1 or later", "LGPL-2.1-or-later"),
+    ("under the GNU Affero General Public License version 3", "AGPL-3.0-only"), ("under the GPLv3", "GPL-3.0-only"),
+    ("licensed under CC BY 4.0", "CC-BY-4.0"), ("under a Creative Commons Attribution-ShareAlike 4.0 International License", "CC-BY-SA-4.0"),
+    ("licensed under CC BY-NC 4.0", "CC-BY-NC-4.0"), ("working under MIT supervision", None), ("under the bridge", None),
+])
+def test_statements_in_many_wordings(statement, license):
+    words = licenses._plain_words([f"{prose(1)} {statement}. {prose(2)}"])[0]
+    assert {name for name, _ in licenses.stated_licenses(words)} == ({license} if license else set())
+
+
+def test_passages_tell_licenses_apart():
+    index = licenses.NoticeIndex(licenses.NOTICES)
+    for i, name in enumerate(index.names):
+        text = licenses._plain_words([f"{prose(1)} {licenses.NOTICES[name]} {prose(2)}"])
+        assert {x[1] for x in index.find(text)} == {i}
+
+
 def test_class_model(spark):
     # Two made-up languages whose words never mix: the word before tells the language.
     def text(seed):
