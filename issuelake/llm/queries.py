@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuelake.llm import class_model, coding, extraction, licenses, mixing, near_dups, packing, quality, transducer
+from issuelake.llm import class_model, clustering, coding, extraction, infilling, licenses, mixing, near_dups, packing, quality, transducer
 from issuelake.llm.common import word_count, written
 from issuelake.session import work_dir
 
@@ -76,3 +76,14 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
 def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The license notices in every document."""
     return licenses.find_licenses(_table(spark, folder, "documents"))
+
+
+def infill_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle forms of every document, with digests of each result and of the text restored from it."""
+    framed = written(infilling.frame_texts(_table(spark, folder, "documents")))
+    return infilling.with_digests(infilling.infill(framed))
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding."""
+    return clustering.cluster_vectors(_table(spark, folder, "embeddings"))
