@@ -136,7 +136,9 @@ def _of_cluster(values: list, kind: str) -> Column:
     return F.get(F.array(*[F.lit(v).cast(kind) for v in values]), F.col("cluster"))
 
 
-def cluster_vectors(vectors: DataFrame, clusters: int = 8, rounds: int = 10, seed: int = 3, dimensions: int = 64) -> DataFrame:
+def cluster_vectors(
+    vectors: DataFrame, clusters: int = 8, rounds: int = 10, seed: int = 3, dimensions: int = 64, leading: int = 16
+) -> DataFrame:
     """The cluster of every vector of ``vectors`` (``vec_id``, ``embedding``) that ``whole_vectors`` keeps.
 
     Centroids start as the vectors whose ids hash lowest.  Each round assigns every vector to the nearest
@@ -154,7 +156,7 @@ def cluster_vectors(vectors: DataFrame, clusters: int = 8, rounds: int = 10, see
             "vec_id", F.lit(0).alias("cluster"), zero.alias("distance"), zero.alias("cluster_inertia"), zero.alias("inertia"),
             F.lit(digest).alias("centroid_sha256"),
         )
-    rotated, rotation = with_rotated(whole)
+    rotated, rotation = with_rotated(whole, leading)
     rotated = written(rotated)
     for _ in range(rounds):
         sums = cluster_sums(rotated, centroids, rotation)
