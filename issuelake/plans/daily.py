@@ -14,7 +14,8 @@ from issuelake.operators.profile import daily_profile, merge_profile
 from issuelake.operators.reconcile import apply_delete_verdicts, classify_missing_issues, find_missing_issues
 from issuelake.operators.values import VALUE_COLUMNS, shred_field_values
 from issuelake.plans.store import Landing
-from issuelake.plans.sync import SyncState, hourly_sync, new_state_folder
+from issuelake.plans.state import SyncState
+from issuelake.plans.sync import hourly_sync, new_state_folder
 from issuelake.session import work_dir
 from issuelake.sources.sinks import archive_raw_payloads
 
@@ -160,7 +161,7 @@ def flow_report(spark: SparkSession, root: str) -> DataFrame:
 def hourly_sync_tables(spark: SparkSession, root: str) -> DataFrame:
     """The issues, values, changes and history that the hourly load leaves, as one table of cells."""
     folder = new_state_folder(spark, "hourly")
-    hourly_sync(spark, root, folder)
+    hourly_sync(spark, root, folder, complete=True)
     state = SyncState(spark, folder)
     tables = state.tables(state.latest())
     order = F.row_number().over(Window.partitionBy(*KEY, "field_id").orderBy("valid_from")) - 1

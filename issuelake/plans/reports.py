@@ -434,14 +434,7 @@ def merge_projects(spark: SparkSession, root: str) -> DataFrame:
 
 def detect_catalog_drift(spark: SparkSession, root: str) -> DataFrame:
     """Full-resync requests from value-kind and project-key changes between the first and last fetch."""
-    land = Landing(spark, root)
-    fd = land.field_defs
-    old_f = cat.classify_fields(cat.with_synthetic_fields(cat.scan_field_catalog(cat.first_fetch(fd))))
-    new_f = cat.classify_fields(cat.with_synthetic_fields(cat.scan_field_catalog(cat.latest_fetch(fd))))
-    pl = land.project_list
-    old_p = cat.project_rows(cat.first_fetch(pl, "listed_at"))
-    new_p = cat.project_rows(cat.latest_fetch(pl, "listed_at"))
-    return cat.detect_catalog_drift(old_f, new_f, old_p, new_p)
+    return Landing(spark, root).drift.select("instance_id", "project_id", "reason")
 
 
 def suggest_field_unification(spark: SparkSession, root: str) -> DataFrame:

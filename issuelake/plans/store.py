@@ -16,11 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuelake.operators.catalog import (
+    classify_fields,
     current_catalog,
+    detect_catalog_drift,
+    first_fetch,
     latest_fetch,
+    project_rows,
     scan_field_catalog,
     scan_project_lookup,
     scan_status_lookup,
+    with_synthetic_fields,
 )
 from issuelake.operators.changelog import flatten_changelog, resolve_changelog_fields, stitch_changelog
 from issuelake.operators.documents import (
@@ -34,7 +39,7 @@ from issuelake.operators.issues import project_issue_columns, resolve_status_cat
 from issuelake.operators.reconcile import apply_delete_verdicts, classify_missing_issues, find_missing_issues
 from issuelake.operators.values import shred_field_values
 from issuelake.session import materialize
-from issuelake.sources.landed import read_landed
+from issuelake.sources.landed import LANDED_SCHEMAS, landed_files, read_landed
 from issuelake.sources.payloads import explode_documents
 
 
@@ -44,9 +49,13 @@ class Landing:
     def __init__(
         self, spark: SparkSession, root: str, zone: str = "+09:00",
         landed_from: _dt.datetime | None = None, landed_before: _dt.datetime | None = None,
-        payloads: DataFrame | None = None,
+        payloads: DataFrame | None = None, only_project: str | None = None,
     ):
-        """``payloads``, when given, replaces the landed issue payloads (a stream's micro-batch)."""
+        """``payloads``, when given, replaces the landed issue payloads (a stream's micro-batch).
+
+        ``only_project`` is a project key: with it, no other project counts as enabled.
+        """
+        self.only_project = only_project
         self.spark = spark
         self._given_payloads = payloads
         self.root = root
@@ -65,11 +74,29 @@ class Landing:
         return df
 
     def restricted(self, landed_from=None, landed_before=None) -> "Landing":
-        return Landing(self.spark, self.root, self.zone, landed_from, landed_before, self._given_payloads)
+        return Landing(self.spark, self.root, self.zone, landed_from, landed_before, self._given_payloads, self.only_project)
+
+    def with_payloads(self, payloads: DataFrame) -> "Landing":
+        """This landing with other issue payloads."""
+        return Landing(self.spark, self.root, self.zone, payloads=payloads, only_project=self.only_project)
+
+    @property
+    def is_whole(self) -> bool:
+        """Whether this is all that has landed, without a time limit."""
+        return self._given_payloads is None and self.landed_from is None and self.landed_before is None
 
-    def without_files(self, known: DataFrame) -> "Landing":
-        """This landing without the payloads of the files in ``known`` (its columns identify a landed file)."""
-        return Landing(self.spark, self.root, self.zone, payloads=self.payloads.join(known, known.columns, "left_anti"))
+    def unopened(self, known: DataFrame) -> tuple["Landing", DataFrame]:
+        """This landing without the storage files in ``known``, which aren't opened, and the files that remain.
+
+        A landing limited in time, or with given payloads, comes back as it is, as its files aren't read as a whole.
+        """
+        if not self.is_whole:
+            return self, known.limit(0)
+        same = ["path", "length", "modified"]
+        new = landed_files(self.spark, self.root, "issue_payloads").join(known, same, "left_anti")
+        paths = [r.path for r in new.select("path").collect()]
+        none = self.spark.createDataFrame([], LANDED_SCHEMAS["issue_payloads"])
+        return self.with_payloads(read_landed(self.spark, self.root, "issue_payloads", paths) if paths else none), new
 
     @cached_property
     def payloads(self) -> DataFrame:
@@ -117,7 +144,21 @@ class Landing:
 
     @cached_property
     def enabled_projects(self) -> DataFrame:
-        return self.projects.filter("is_enabled").select("instance_id", "project_id")
+        chosen = F.lit(True) if self.only_project is None else F.col("project_key") == self.only_project
+        return self.projects.filter(F.col("is_enabled") & chosen).select("instance_id", "project_id")
+
+    @cached_property
+    def drift(self) -> DataFrame:
+        """Requests for full resyncs after catalog changes between the first and last fetch, with the time of the latter."""
+        fields = [
+            classify_fields(with_synthetic_fields(scan_field_catalog(fetch(self.field_defs)))) for fetch in (first_fetch, latest_fetch)
+        ]
+        listings = [project_rows(fetch(self.project_list, "listed_at")) for fetch in (first_fetch, latest_fetch)]
+        found_at = None
+        for reason, table, at in (("value_kind", self.field_defs, "fetched_at"), ("project_key", self.project_list, "listed_at")):
+            part = table.groupBy("instance_id").agg(F.max(at).alias("found_at")).withColumn("reason", F.lit(reason))
+            found_at = part if found_at is None else found_at.unionByName(part)
+        return detect_catalog_drift(*fields, *listings).join(F.broadcast(found_at), ["instance_id", "reason"])
 
     @cached_property
     def versions(self) -> DataFrame:

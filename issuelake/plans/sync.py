@@ -22,22 +22,21 @@ suffice.  Every round is a shuffle on the issue key plus a tiny per-project
 window, so the work scales with the landed data, not with the number of
 batches.
 
-Stored state lives in a state folder: versioned tables, watermarks and a
-manifest of loaded files.  A run writes the tables first, then the
-watermarks, then the manifest; a reader takes the newest version that the
-manifest names, so a run stopped half-way is invisible and the restart loads
-every file not yet in the manifest, whatever hour it landed in.
+A run may also meet failed projects and requests for full resyncs (``Events``).  A failing project's
+documents stay out of the batch, and its next successful batch takes all that has landed for it so far.
+
+Stored state lives in a state folder (``issuelake.plans.state``).  A run opens only landed files that no
+run has loaded, writes only the buckets of the issues it touches, and is invisible until it is whole.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from issuelake.constants import WATERMARK_OVERLAP_MINUTES
 from issuelake.operators.changelog import CHANGE_COLUMNS, flatten_changelog, page_histories, resolve_changelog_fields
@@ -47,14 +46,14 @@ from issuelake.operators.load import EPOCH, advance_watermarks, floor_minute, pa
 from issuelake.operators.merge import merge_changelog, merge_issues, refresh_history, replace_field_values
 from issuelake.operators.values import VALUE_COLUMNS
 from issuelake.functions import vget, vstr
+from issuelake.plans.state import DATA_TABLES, LANDED_FILE, SyncState
 from issuelake.plans.store import Landing, LoadedTables
 from issuelake.session import materialize, work_dir
-from issuelake.sources.sinks import archive_raw_payloads, write_tables
+from issuelake.sources.sinks import archive_raw_payloads
 
 KEY = ["instance_id", "issue_id"]
 PKEY = ["instance_id", "project_id"]
 LOCATOR = ["source_file", "line_no", "doc_pos"]
-DATA_TABLES = ("issues", "values", "changes", "history", "raw")
 # Batch stamp of the stored version when a run starts from existing tables.
 STORED_BATCH = _dt.datetime(1900, 1, 1)
 
@@ -101,53 +100,99 @@ def candidate_versions(land: Landing) -> DataFrame:
     return materialize(c)
 
 
-def _outcomes(cands: DataFrame, since: DataFrame, stored: DataFrame | None, resync: DataFrame | None) -> DataFrame:
-    """Outcome of each issue's newest eligible version in each batch, given the watermarks ``since``."""
-    f = cands.join(since, PKEY + ["batch"], "left").filter(
-        F.col("updated_at") >= F.coalesce(floor_minute(F.col("since")), F.lit(EPOCH).cast("timestamp_ntz"))
+#: A document version as a value whose order decides which one is newest.
+VERSION = ["updated_at", "landed_at", *LOCATOR, "project_id", "ok", "payload_hash", "truncated"]
+
+
+@dataclass(frozen=True)
+class Events:
+    """Failed projects and full resyncs by batch, each with the columns instance_id, project_id and batch.
+
+    Documents of batches up to ``loaded`` were loaded by earlier runs; only resyncs take them again.
+    """
+
+    failures: DataFrame
+    resyncs: DataFrame
+    loaded: _dt.datetime | None = None
+
+
+def recovery_events(
+    failures: DataFrame, requests: DataFrame, first: _dt.datetime, last: _dt.datetime, loaded: _dt.datetime | None = None
+) -> Events:
+    """The failures and resyncs of hourly batches from ``first`` to ``last``.
+
+    A project is resynced in the first batch without a failure after one with a failure or at a request.
+    """
+    within = F.col("batch").between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz"))
+    failed = materialize(failures.select(*PKEY, "batch").where(within).distinct())
+    after = failed.select(*PKEY, F.timestamp_add("HOUR", F.lit(1), F.col("batch")).alias("batch"))
+    due = after.unionByName(requests.select(*PKEY, "batch")).where(within).distinct()
+    return Events(failed, materialize(due.join(failed, PKEY + ["batch"], "left_anti")), loaded)
+
+
+def _newest_versions(cands: DataFrame, since: DataFrame | None, events: Events | None) -> DataFrame:
+    """The version ``v`` that each batch takes of each issue, and whether a resync forces it to be written."""
+    version, taken = F.struct(*VERSION), F.lit(True)
+    if since is not None:
+        cands = cands.join(since, PKEY + ["batch"], "left")
+        taken = F.col("updated_at") >= F.coalesce(floor_minute(F.col("since")), F.lit(EPOCH).cast("timestamp_ntz"))
+    if events is None:
+        return cands.filter(taken).groupBy(*KEY, "batch").agg(F.max(version).alias("v")).withColumn("forced", F.lit(False))
+    place = [*KEY, "project_id"]
+    hourly = cands.groupBy(*place, "batch").agg(F.max(F.when(taken, version)).alias("own"), F.max(version).alias("seen"))
+    # One row for each issue and resync of its project stands for all documents landed so far.
+    again = (
+        hourly.groupBy(*place).agg(F.min("batch").alias("_first")).join(events.resyncs, PKEY)
+        .filter(F.col("batch") >= F.col("_first")).select(*place, "batch", F.lit(True).alias("_again"))
+    )
+    so_far = Window.partitionBy(*place).orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
+    new = F.lit(True) if events.loaded is None else F.col("batch") > F.lit(events.loaded).cast("timestamp_ntz")
+    forced = F.col("_again").isNotNull()
+    picks = (
+        hourly.join(again, [*place, "batch"], "full_outer")
+        .join(events.failures.withColumn("_failed", F.lit(True)), PKEY + ["batch"], "left")
+        .select(
+            *KEY, "batch", forced.alias("forced"),
+            F.when(forced, F.max("seen").over(so_far)).when(new & F.col("_failed").isNull(), F.col("own")).alias("v"),
+        )
+        .filter(F.col("v").isNotNull())
     )
-    cols = ["project_id", "updated_at", "landed_at", *LOCATOR, "ok", "payload_hash", "truncated"]
-    newest = f.groupBy(*KEY, "batch").agg(
-        F.max_by(F.struct(*cols), F.struct("updated_at", "landed_at", *LOCATOR)).alias("_v")
-    ).select(*KEY, "batch", "_v.*").withColumn("_stored", F.lit(False))
+    return picks.groupBy(*KEY, "batch").agg(F.max(F.struct("v", "forced")).alias("p")).select(*KEY, "batch", "p.v", "p.forced")
+
+
+def _outcomes(cands: DataFrame, since: DataFrame | None, stored: DataFrame | None, events: Events | None) -> DataFrame:
+    """Outcome of the version that each batch takes of each issue, given the watermarks ``since`` (None: no filter)."""
+    newest = _newest_versions(cands, since, events).select(*KEY, "batch", "v.*", "forced").withColumn("_stored", F.lit(False))
     if stored is not None:
         s = stored.select(
-            *KEY, F.lit(STORED_BATCH).cast("timestamp_ntz").alias("batch"), "project_id", "updated_at",
-            F.lit(None).cast("timestamp_ntz").alias("landed_at"),
-            F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("int").alias("line_no"),
-            F.lit(None).cast("int").alias("doc_pos"), F.lit(True).alias("ok"), "payload_hash",
-            F.lit(False).alias("truncated"), F.lit(True).alias("_stored"),
+            *KEY, F.lit(STORED_BATCH).cast("timestamp_ntz").alias("batch"), "project_id", "updated_at", "payload_hash",
+            F.lit(True).alias("ok"), F.lit(True).alias("_stored"),
         )
-        newest = newest.unionByName(s)
+        newest = newest.unionByName(s, allowMissingColumns=True)
     before = Window.partitionBy(*KEY).orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     prev_max = F.max(F.when(F.col("ok"), F.col("updated_at"))).over(before)
     o = newest.withColumn("stale", F.coalesce(F.col("updated_at") < prev_max, F.lit(False)))
     o = o.withColumn(
         "stored_hash", F.last(F.when(F.col("ok") & ~F.col("stale"), F.col("payload_hash")), ignorenulls=True).over(before)
     )
-    if resync is not None:
-        first = cands.groupBy(*PKEY).agg(F.min("batch").alias("_first"))
-        flag = resync.select(*PKEY).distinct().join(first, PKEY).select(*PKEY, F.col("_first").alias("batch"), F.lit(True).alias("_resync"))
-        o = o.join(F.broadcast(flag), PKEY + ["batch"], "left")
-    else:
-        o = o.withColumn("_resync", F.lit(None).cast("boolean"))
     status = (
         F.when(F.col("stale"), "stale")
         .when(~F.col("ok"), "failed")
         .when(F.col("stored_hash").isNull(), "new")
-        .when((F.col("payload_hash") == F.col("stored_hash")) & F.col("_resync").isNull(), "unchanged")
+        .when((F.col("payload_hash") == F.col("stored_hash")) & ~F.col("forced"), "unchanged")
         .otherwise("changed")
     )
-    return o.filter(~F.col("_stored")).withColumn("status", status).drop("_stored", "_resync", "stored_hash")
+    return o.filter(~F.col("_stored")).withColumn("status", status).drop("_stored", "stored_hash")
+
+
+def _newest_written(outcomes: DataFrame) -> DataFrame:
+    """The newest update that each batch wrote of each project."""
+    return outcomes.filter(F.col("status").isin("new", "changed")).groupBy(*PKEY, "batch").agg(F.max("updated_at").alias("_newest"))
 
 
 def _watermarks(cands: DataFrame, outcomes: DataFrame, start: DataFrame | None) -> DataFrame:
     """Watermark of each project before each of its batches, from the versions written in earlier ones."""
-    pairs = cands.select(*PKEY, "batch").distinct()
-    wrote = outcomes.filter(F.col("status").isin("new", "changed")).groupBy(*PKEY, "batch").agg(
-        F.max("updated_at").alias("_newest")
-    )
-    j = pairs.join(wrote, PKEY + ["batch"], "left")
+    j = cands.select(*PKEY, "batch").distinct().join(_newest_written(outcomes), PKEY + ["batch"], "full_outer")
     if start is not None:
         j = j.join(F.broadcast(start.select(*PKEY, F.col("last_synced_updated_at").alias("_start"))), PKEY, "left")
     else:
@@ -159,33 +204,27 @@ def _watermarks(cands: DataFrame, outcomes: DataFrame, start: DataFrame | None)
 
 
 def replay_outcomes(
-    cands: DataFrame, stored: DataFrame | None = None, start_watermarks: DataFrame | None = None,
+    cands: DataFrame, stored: DataFrame | None = None, start: DataFrame | None = None, events: Events | None = None,
+    by_watermark: bool = True,
 ) -> DataFrame:
     """Solve a sequence of batches at once: the outcome of each issue in each batch.
 
-    ``stored`` has the stored version per issue (instance_id, issue_id,
-    project_id, updated_at, payload_hash); ``start_watermarks`` the
-    watermark and resync flag per project before the first batch.  Returns
-    one row per (issue, batch) that the watermark let through, with
-    ``status`` new, changed, unchanged, failed (rejected) or stale (older than
-    the stored version).
+    ``stored`` has the stored version per issue (instance_id, issue_id, project_id, updated_at,
+    payload_hash); ``start`` the watermark per project before the first batch.  Without ``by_watermark``
+    a batch takes all its documents, however old.  Returns one row per issue and batch that takes a
+    version of it, with ``status`` new, changed, unchanged, failed (rejected) or stale (older than the
+    stored version).
     """
-    resync = None
-    if start_watermarks is not None:
-        resync = start_watermarks.filter(F.coalesce("full_resync_requested", F.lit(False))).select(*PKEY)
-        start = start_watermarks.filter(~F.coalesce("full_resync_requested", F.lit(False)))
-    else:
-        start = None
-    pairs = cands.select(*PKEY, "batch").distinct()
+    if not by_watermark:
+        return materialize(_outcomes(cands, None, stored, events))
+    since = cands.select(*PKEY, "batch").distinct()
     if start is not None:
-        since = pairs.join(
-            F.broadcast(start.select(*PKEY, F.col("last_synced_updated_at").alias("since"))), PKEY, "left"
-        )
+        since = since.join(F.broadcast(start.select(*PKEY, F.col("last_synced_updated_at").alias("since"))), PKEY, "left")
     else:
-        since = pairs.withColumn("since", F.lit(None).cast("timestamp_ntz"))
+        since = since.withColumn("since", F.lit(None).cast("timestamp_ntz"))
     since = materialize(since)
     while True:  # each round settles one more batch of every project at least
-        out = _outcomes(cands, since, stored, resync)
+        out = _outcomes(cands, since, stored, events)
         nxt = materialize(_watermarks(cands, out, start))
         moved = nxt.alias("n").join(since.alias("o"), PKEY + ["batch"], "full_outer").filter(
             ~F.col("n.since").eqNullSafe(F.col("o.since"))
@@ -251,7 +290,11 @@ def empty_tables(spark: SparkSession, like: dict) -> dict:
 def apply_outcomes(land: Landing, outcomes: DataFrame, stored: dict | None, now) -> dict:
     """The tables after merging the written versions of ``outcomes`` into ``stored`` (or into nothing)."""
     spark = land.spark
-    up = outcomes.filter(F.col("status").isin("new", "changed"))
+    # A resync may write the document again that is there already: the first time is enough.
+    before = F.lag(F.struct(*LOCATOR)).over(Window.partitionBy(*KEY).orderBy("batch"))
+    up = outcomes.filter(F.col("status").isin("new", "changed")).withColumn("_before", before).filter(
+        F.col("_before").isNull() | (F.col("_before") != F.struct(*LOCATOR))
+    )
     docs = land.validated.dropDuplicates(LOCATOR)
     written = materialize(
         up.select(*KEY, "batch", *LOCATOR).join(docs.drop(*KEY), LOCATOR).withColumnRenamed("batch", "_ver")
@@ -283,135 +326,162 @@ def apply_outcomes(land: Landing, outcomes: DataFrame, stored: dict | None, now)
     return {"issues": issues, "values": values, "changes": changes, "history": history, "raw": raw}
 
 
-#: A landed file: one that lands again counts as another, and its unchanged issues are then skipped by content.
-LANDED_FILE = ["instance_id", "source_file", "landed_at"]
-
-
-class SyncState:
-    """Versioned tables, watermarks and the manifest of loaded files under one folder, on any storage that Spark reads.
-
-    The manifest is one Parquet table to which each run appends the files that it loaded.  A version
-    exists once the manifest names it, so a run that stopped before is invisible.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-
-    def manifest(self) -> DataFrame | None:
-        """Loaded files with the version that first holds them; None before the first run."""
-        try:
-            return self.spark.read.parquet(f"{self.folder}/manifest")
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-
-    def latest(self) -> int | None:
-        known = self.manifest()
-        return None if known is None else known.agg(F.max("version")).first()[0]
-
-    def tables(self, version: int) -> dict:
-        return {n: self.spark.read.parquet(f"{self.folder}/tables/v{version}/{n}") for n in DATA_TABLES}
-
-    def watermarks(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/watermarks/v{version}")
-
-    def quarantine(self, version: int, like: DataFrame) -> DataFrame:
-        """Quarantined documents of a version (read with ``like``'s schema, so an empty table reads back)."""
-        return self.spark.read.schema(like.schema).parquet(f"{self.folder}/tables/v{version}/quarantine")
-
-    def commit(self, version: int, tables: dict, watermarks: DataFrame, files: DataFrame) -> None:
-        """Write tables, then watermarks, then the manifest rows that make the version visible."""
-        write_tables(tables, f"{self.folder}/tables/v{version}")
-        watermarks.write.mode("overwrite").parquet(f"{self.folder}/watermarks/v{version}")
-        files.select(*LANDED_FILE, F.lit(version).alias("version")).write.mode("append").parquet(f"{self.folder}/manifest")
-
-
 def _stored_versions(tables: dict) -> DataFrame:
     return tables["issues"].select(*KEY, "project_id", "updated_at").join(
         tables["raw"].select(*KEY, F.col("doc_hash").alias("payload_hash")), KEY
     )
 
 
-def sync(land: Landing, state: SyncState, rerun: bool = False) -> DataFrame:
-    """Load every landed file that the state's manifest doesn't name (all of them when ``rerun``).
+def sync(
+    land: Landing, state: SyncState, rerun: bool = False, complete: bool = False, failures: DataFrame | None = None,
+    requests: DataFrame | None = None, by_watermark: bool = True,
+) -> DataFrame:
+    """Load every landed file that the state doesn't hold (all of them again when ``rerun``); return the load summary.
+
+    More files of an hour that was loaded already are loaded together with the others of that hour, from the
+    state before it, so it doesn't matter how an hour's files are split among runs.  For that, the newest
+    hour gets a version of its own, unless the landing is known to be ``complete``.
 
-    Loaded files are left out before any payload is parsed; without new ones nothing is written.
-    Returns the load summary of the batches processed by this call.
+    ``failures`` and ``requests`` (instance_id, project_id, batch) name projects that fail in a batch and
+    those that need a full resync from a batch on.  Without ``by_watermark``, documents are taken however
+    old their update is.
     """
     spark = land.spark
-    known = state.manifest()
-    version = None if known is None else known.agg(F.max("version")).first()[0]
-    stored_tables = start_wm = None
-    if version is not None:
-        stored_tables = state.tables(version)
-        start_wm = state.watermarks(version)
-        if not rerun:
-            land = land.without_files(known.select(*LANDED_FILE))
-    files = materialize(land.payloads.select(*LANDED_FILE).distinct())
-    if version is not None and files.isEmpty():
+    options = {"failures": failures, "requests": requests, "by_watermark": by_watermark}
+    if rerun:
+        base = next((v for v in state.versions() if v.version == state.latest()), None)
+        return _load(land, land, state, base, state.files().limit(0), state.paths().limit(0), None, options)
+    fresh, paths = land.unopened(state.paths())
+    batch = batch_of(F.col("landed_at")).alias("batch")
+    files = materialize(fresh.payloads.select(*LANDED_FILE, batch).distinct().join(state.files(), LANDED_FILE, "left_anti"))
+    first, last = files.agg(F.min("batch"), F.max("batch")).first()
+    versions = state.versions()
+    if first is None and versions:
         return spark.createDataFrame([], SUMMARY_SCHEMA)
-    todo = candidate_versions(land)
-    outcomes = replay_outcomes(
-        todo, _stored_versions(stored_tables) if stored_tables else None, start_wm,
-    )
-    summary = materialize(load_summary(todo, outcomes))
-    now = todo.agg(F.max("landed_at")).first()[0] or _dt.datetime(1970, 1, 1)
-    tables = apply_outcomes(land, outcomes, stored_tables, now)
-    last_written = outcomes.filter(F.col("status").isin("new", "changed")).groupBy(*PKEY, "batch").agg(
-        F.max("updated_at").alias("_n")
-    ).groupBy(*PKEY).agg(F.max_by("_n", "batch").alias("_last"))
-    fresh = todo.select(*PKEY).distinct().join(last_written, PKEY, "left").select(
-        *PKEY,
-        F.timestamp_add("MINUTE", F.lit(-WATERMARK_OVERLAP_MINUTES), F.col("_last")).alias("_moved"),
-        F.lit(now).cast("timestamp_ntz").alias("last_run_at"),
-    )
-    if start_wm is not None:
-        old = start_wm.select(*PKEY, F.col("last_synced_updated_at").alias("_old"))
-        fresh = fresh.join(old, PKEY, "left")
-        kept = start_wm.join(fresh.select(*PKEY), PKEY, "left_anti")
-    else:
-        fresh = fresh.withColumn("_old", F.lit(None).cast("timestamp_ntz"))
-        kept = None
-    watermarks = fresh.select(
-        *PKEY, F.coalesce("_moved", "_old").alias("last_synced_updated_at"), "last_run_at",
-        F.lit("SUCCESS").alias("last_status"), F.lit(False).alias("full_resync_requested"),
-    )
-    if kept is not None:
-        watermarks = kept.select(*watermarks.columns).unionByName(watermarks)
-    # Rejected documents of the loaded files, with every reason and their text, kept across versions.
-    rejected = quarantine_payloads(land.validated)
+    base = state.base_for(first) if first else None
+    held = 0 if base is None else base.version
+    if versions and held < versions[-1].version:  # an hour in parts: load again what came after the base
+        fresh, _ = land.unopened(state.paths().where(F.col("version") <= held))
+    known = state.files().where(F.col("version") <= held)
+    todo = fresh.payloads.join(known, LANDED_FILE, "left_anti") if held else fresh.payloads
+    if complete or first is None or todo.filter(batch_of(F.col("landed_at")) < F.lit(last).cast("timestamp_ntz")).isEmpty():
+        return _load(land, land.with_payloads(todo), state, base, files, paths, last, options)
+    newest = F.col("landed_at") >= F.lit(last).cast("timestamp_ntz")
+    in_newest = F.col("batch") == F.lit(last).cast("timestamp_ntz")
+    before = todo.filter(~newest)
+    end = before.agg(F.max(batch_of(F.col("landed_at")))).first()[0]
+    summary = _load(land, land.with_payloads(before), state, base, files.filter(~in_newest), paths.limit(0), end, options)
+    rest = _load(land, land.with_payloads(todo.filter(newest)), state, state.versions()[-1], files.filter(in_newest), paths, last, options)
+    sums = [F.sum(c).alias(c) for c in SUMMARY_COLUMNS[2:-1]]
+    return summary.unionByName(rest).groupBy(*PKEY).agg(*sums, F.max("max_updated").alias("max_updated"))
+
+
+def _load(
+    land: Landing, todo: Landing, state: SyncState, base, files: DataFrame, paths: DataFrame, last: _dt.datetime | None, options: dict
+) -> DataFrame:
+    """Load the batches of ``todo`` up to ``last`` on top of the version ``base`` and commit the result."""
+    spark, version = land.spark, None if base is None else base.version
+    start = None if version is None else state.watermarks(version)
+    events = None
+    if last is not None:
+        todo, events = _with_events(land, todo, start, None if base is None else base.last_batch, last, options)
+    cands = candidate_versions(todo)
+    stored = None
+    if version is not None:  # only the buckets of the issues at hand are read
+        stored = _stored_versions(state.tables(version, ("issues", "raw"), _buckets(state, cands)))
+    outcomes = replay_outcomes(cands, stored, start, events, options["by_watermark"])
+    summary = materialize(load_summary(cands, outcomes))
+    now = cands.agg(F.max("landed_at")).first()[0] or _dt.datetime(1970, 1, 1)
+    touched = _buckets(state, outcomes.filter(~F.col("status").isin("stale", "failed")))
+    tables = {}
+    if touched or version is None:
+        tables = apply_outcomes(todo, outcomes, None if version is None else state.tables(version, buckets=touched), now)
+    rejected = quarantine_payloads(todo.validated)
     if version is not None:
-        old = state.quarantine(version, rejected)
-        rejected = old.unionByName(rejected).dropDuplicates(LOCATOR)
-    tables["quarantine"] = rejected
-    state.commit((version or 0) + 1, tables, watermarks, files)
+        rejected = rejected.join(state.quarantine(version), LOCATOR, "left_anti")
+    marks = _final_watermarks(land.enabled_projects, start, outcomes, events, now, last)
+    state.commit(version, tables | {"quarantine": rejected}, touched, marks, files, paths, last or (base and base.last_batch))
     return summary
 
 
+def _buckets(state: SyncState, issues: DataFrame) -> list[int]:
+    return [r[0] for r in issues.select(state.bucket()).distinct().collect()]
+
+
+def _with_events(
+    land: Landing, todo: Landing, start: DataFrame | None, loaded: _dt.datetime | None, last: _dt.datetime, options: dict
+) -> tuple[Landing, Events | None]:
+    """The failures and resyncs up to the batch ``last``, and ``todo`` with all landed documents if there is a resync."""
+    spark = land.spark
+    nothing = spark.createDataFrame([], "instance_id int, project_id string, batch timestamp_ntz")
+    failures, requests = (nothing if options[x] is None else options[x] for x in ("failures", "requests"))
+    if loaded is None:
+        first = todo.payloads.agg(F.min(batch_of(F.col("landed_at")))).first()[0]
+    else:
+        first = loaded + _dt.timedelta(hours=1)
+        flagged = start.filter("full_resync_requested").select(*PKEY, F.lit(first).cast("timestamp_ntz").alias("batch"))
+        requests = requests.unionByName(flagged)
+    if options["failures"] is None and options["requests"] is None and (loaded is None or flagged.isEmpty()):
+        return todo, None
+    events = recovery_events(failures, requests, first, last, loaded)
+    if loaded is not None and not events.resyncs.isEmpty():
+        upto = F.lit(last + _dt.timedelta(hours=1)).cast("timestamp_ntz")
+        todo = land.with_payloads(land.payloads.filter(F.col("landed_at") < upto))
+    return todo, events
+
+
+def _final_watermarks(
+    projects: DataFrame, start: DataFrame | None, outcomes: DataFrame, events: Events | None, now: _dt.datetime, last: _dt.datetime | None
+) -> DataFrame:
+    """The watermark and status of each enabled project after the last batch; other projects keep theirs."""
+    written = _newest_written(outcomes).groupBy(*PKEY).agg(F.max_by("_newest", "batch").alias("_last"))
+    j = projects.join(written, PKEY, "left")
+    if events is not None:
+        at_end = events.failures.filter(F.col("batch") == F.lit(last).cast("timestamp_ntz")).select(*PKEY, F.lit(True).alias("_failed"))
+        j = j.join(F.broadcast(at_end), PKEY, "left")
+    else:
+        j = j.withColumn("_failed", F.lit(None).cast("boolean"))
+    if start is not None:
+        j = j.join(start.select(*PKEY, F.col("last_synced_updated_at").alias("_old")), PKEY, "left")
+    else:
+        j = j.withColumn("_old", F.lit(None).cast("timestamp_ntz"))
+    failed = F.col("_failed").isNotNull()
+    marks = j.select(
+        *PKEY, F.coalesce(F.timestamp_add("MINUTE", F.lit(-WATERMARK_OVERLAP_MINUTES), F.col("_last")), "_old").alias("last_synced_updated_at"),
+        F.lit(now).cast("timestamp_ntz").alias("last_run_at"), F.when(failed, "FAILED").otherwise("SUCCESS").alias("last_status"),
+        failed.alias("full_resync_requested"),
+    )
+    return marks if start is None else start.join(projects, PKEY, "left_anti").select(*marks.columns).unionByName(marks)
+
+
 def new_state_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for load state under the session's shared work folder."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def hourly_sync(spark: SparkSession, root: str, state_folder: str | None = None) -> DataFrame:
-    """Load all landed payloads as hourly batches, in time order, into the state folder; return the summary."""
-    land = Landing(spark, root)
+def hourly_sync(
+    spark: SparkSession, root: str, state_folder: str | None = None, only_project: str | None = None, complete: bool = False
+) -> DataFrame:
+    """Load new landed payloads as hourly batches, in time order, into the state folder; return the summary.
+
+    ``only_project`` is a project key to which the load is narrowed, as for a trial in its own folder.
+    ``complete`` tells that no more files will land in the newest hour.
+    """
+    land = Landing(spark, root, only_project=only_project)
     state = SyncState(spark, state_folder or new_state_folder(spark, "hourly"))
-    return sync(land, state).select(*SUMMARY_COLUMNS)
+    return sync(land, state, complete=complete).select(*SUMMARY_COLUMNS)
 
 
 def hourly_sync_report(spark: SparkSession, root: str) -> DataFrame:
     """Summary of replaying every landed payload as hourly batches from empty tables."""
-    return hourly_sync(spark, root)
+    return hourly_sync(spark, root, complete=True)
 
 
 def table_row_counts_report(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the data tables after a first load and after rerunning the same batches on its output."""
     land = Landing(spark, root)
     state = SyncState(spark, new_state_folder(spark, "rerun"))
-    sync(land, state)
+    sync(land, state, complete=True)
     first = state.tables(state.latest())
     sync(land, state, rerun=True)
     second = state.tables(state.latest())
@@ -428,9 +498,9 @@ def incremental_refresh_report(spark: SparkSession, root: str) -> DataFrame:
     cutoff = _dt.datetime(2026, 9, 1)
     land = Landing(spark, root)
     state = SyncState(spark, new_state_folder(spark, "refresh"))
-    sync(land.restricted(landed_before=cutoff), state)
+    sync(land.restricted(landed_before=cutoff), state, complete=True)
     batch = land.restricted(landed_from=cutoff)
-    sync(batch, state)
+    sync(batch, state, complete=True)
     first = state.tables(state.latest())
     sync(batch, state, rerun=True)
     second = state.tables(state.latest())

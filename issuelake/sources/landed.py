@@ -3,7 +3,7 @@
 Landed data are Parquet tables written by the extraction: issue JSON lines,
 supplementary change-log pages, the daily live-id listing, single-issue
 lookups, the field catalog, the project and status lists, approved field
-unification groups and value aliases, and load outcomes.
+unification groups and value aliases, load outcomes, and failures of hourly batches.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LANDED_SCHEMAS = {
     "issue_payloads": (
@@ -47,6 +48,9 @@ LANDED_SCHEMAS = {
     "load_outcomes": (
         "instance_id INT, project_id STRING, succeeded BOOLEAN, run_at TIMESTAMP_NTZ"
     ),
+    "batch_failures": (
+        "instance_id INT, project_id STRING, batch_hour TIMESTAMP_NTZ, error STRING"
+    ),
 }
 
 
@@ -58,6 +62,12 @@ def landed_path(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
-def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one landed table with its declared schema (never inferred)."""
-    return spark.read.schema(LANDED_SCHEMAS[name]).parquet(landed_path(root, name))
+def read_landed(spark: SparkSession, root: str, name: str, paths: list[str] | None = None) -> DataFrame:
+    """Read one landed table, or only some of its files, with its declared schema (never inferred)."""
+    return spark.read.schema(LANDED_SCHEMAS[name]).parquet(*(paths or [landed_path(root, name)]))
+
+
+def landed_files(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The storage files of a landed table: ``path``, ``length``, ``modified``.  No file is opened for it."""
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(landed_path(root, name))
+    return listed.select("path", "length", F.col("modificationTime").alias("modified"))

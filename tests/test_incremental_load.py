@@ -1,12 +1,15 @@
 """The hourly load in parts: nothing that lands between two runs is lost."""
 
 import datetime as dt
+import json
 import os
 
 from pyspark.sql import functions as F
 
 from issuelake.plans.store import Landing
-from issuelake.plans.sync import SyncState, run_groups, sync
+from issuelake.plans.state import DATA_TABLES, SyncState
+from issuelake.plans.sync import run_groups, sync
+from issuelake.sources.landed import LANDED_SCHEMAS
 
 
 def test_load_in_mid_hour_and_again(spark, data_dir, tmp_path):
@@ -19,13 +22,115 @@ def test_load_in_mid_hour_and_again(spark, data_dir, tmp_path):
     sync(land.restricted(landed_before=middle), parts)
     sync(land.restricted(landed_before=end), parts)
     sync(land.restricted(landed_before=end), whole)
-    assert (parts.latest(), whole.latest()) == (2, 1)
+    runs = parts.latest()
     ids = [{tuple(r) for r in s.tables(s.latest())["issues"].select("instance_id", "issue_id").collect()} for s in (parts, whole)]
     assert ids[0] == ids[1] and ids[0]
     # A run without new files reads its manifest only and writes no version.
-    assert sync(land.restricted(landed_before=end), parts).isEmpty() and parts.latest() == 2
-    rejected = spark.read.parquet(f"file://{tmp_path}/whole/tables/v1/quarantine")
-    assert rejected.where("raw_text IS NULL").isEmpty()
+    assert sync(land.restricted(landed_before=end), parts).isEmpty() and parts.latest() == runs
+    rejected = whole.quarantine(whole.latest())
+    assert not rejected.isEmpty() and rejected.where("raw_text IS NULL").isEmpty()
+
+
+class Landed:
+    """A folder of landed tables whose payload files the test makes up, one by one."""
+
+    def __init__(self, spark, data_dir, folder):
+        self.spark, self.root = spark, str(folder)
+        os.makedirs(f"{self.root}/issue_payloads")
+        for name in ("changelog_pages", "field_defs", "project_list", "status_list"):
+            os.symlink(os.path.join(data_dir, "sf0.001", f"{name}.parquet"), f"{self.root}/{name}.parquet")
+        self.project = Landing(spark, self.root).projects.where("instance_id = 1 AND is_enabled").orderBy("project_id").first()
+
+    def land(self, name, at, *issues):
+        """One file of (id, update time, summary, ids of its change-log entries) landed at ``at``."""
+        rows = []
+        for line, (issue, updated, summary, entries) in enumerate(issues, 1):
+            fields = {"project": {"id": self.project.project_id, "key": self.project.project_key}, "summary": summary,
+                      "created": "2026-01-01T00:00:00.000+0900", "updated": f"{updated:%Y-%m-%dT%H:%M:%S}.000+0900"}
+            if summary == "rejected":
+                del fields["created"]
+            log = [{"id": e, "created": "2026-01-02T00:00:00.000+0900", "items": [{"field": "summary", "fromString": "a", "toString": e}]} for e in entries]
+            document = {"id": issue, "key": f"{self.project.project_key}-{issue}", "fields": fields, "changelog": {"total": len(log), "histories": log}}
+            rows.append((1, self.project.project_key, name, line, at, json.dumps(document)))
+        table = self.spark.createDataFrame(rows, LANDED_SCHEMAS["issue_payloads"]).toPandas()
+        path = f"{self.root}/issue_payloads/{name}.parquet"
+        table.astype({"instance_id": "int32", "line_no": "int32", "landed_at": "datetime64[us]"}).to_parquet(path, index=False)
+        return path
+
+
+def contents(state, version):
+    skip = ("synced_at", "fetched_at")
+    return {
+        name: sorted(str(r) for r in df.drop(*skip).collect()) for name, df in state.tables(version, (*DATA_TABLES, "quarantine")).items()
+    } | {"watermarks": sorted(str(r) for r in state.watermarks(version).drop("last_run_at").collect())}
+
+
+def test_an_hour_in_parts_gives_the_same_tables_as_in_one_run(spark, data_dir, tmp_path):
+    day = dt.datetime(2026, 7, 1)
+    at = lambda h, m: day + dt.timedelta(hours=h, minutes=m)
+    landed = Landed(spark, data_dir, tmp_path / "landed")
+    parts, whole = (SyncState(spark, f"file://{tmp_path}/{name}") for name in ("parts", "whole"))
+    load = lambda state: sync(Landing(spark, landed.root), state)
+
+    landed.land("before", at(9, 5), ("1", at(8, 0), "first", ["11"]), ("9", at(8, 30), "stays", []))
+    landed.land("early", at(11, 20), ("2", at(10, 50), "moves the watermark", []), ("3", at(10, 40), "replaced", ["31", "32"]), ("4", at(10, 30), "then rejected", []))
+    load(parts)
+    # Issue 5 was updated before the watermark that the first part of the hour leaves behind.
+    landed.land("late", at(11, 40), ("5", at(10, 10), "late", []), ("3", at(10, 45), "newer", ["31"]), ("4", at(10, 55), "rejected", []))
+    load(parts)
+    load(whole)
+    found, expected = contents(parts, parts.latest()), contents(whole, whole.latest())
+    assert found == expected
+    ids = {r.issue_id for r in parts.tables(parts.latest())["issues"].collect()}
+    assert ids == {"1", "9", "2", "3", "5"}
+    # A file that turns up hours after its landing time goes where it belongs, too.
+    landed.land("next", at(12, 10), ("1", at(12, 0), "second", ["11", "12"]))
+    load(parts)
+    landed.land("lost", at(9, 30), ("6", at(7, 0), "lost", []), ("1", at(8, 10), "between", ["13"]))
+    load(parts)
+    again = SyncState(spark, f"file://{tmp_path}/again")
+    load(again)
+    assert contents(parts, parts.latest()) == contents(again, again.latest())
+
+
+def test_a_run_opens_new_files_and_writes_buckets_of_their_issues_only(spark, data_dir, tmp_path):
+    day = dt.datetime(2026, 7, 1)
+    landed = Landed(spark, data_dir, tmp_path / "landed")
+    state = SyncState(spark, f"file://{tmp_path}/state")
+    old = landed.land("old", day, *[(str(i), day, f"issue {i}", [f"{i}0"]) for i in range(1, 60)])
+    sync(Landing(spark, landed.root), state)
+    first = state.latest()
+    # The old file can't be read any more, but has the same size and time.
+    size, times = os.path.getsize(old), os.stat(old)
+    with open(old, "wb") as f:
+        f.write(b"x" * size)
+    os.utime(old, ns=(times.st_atime_ns, times.st_mtime_ns))
+    landed.land("new", day + dt.timedelta(hours=2), ("7", day + dt.timedelta(hours=1), "changed", ["70", "71"]))
+    summary = sync(Landing(spark, landed.root), state).collect()
+    assert [(r.upserted, r.skipped) for r in summary] == [(1, 0)]
+    for name in ("issues", "changes", "history", "raw"):
+        written = [d for d in os.listdir(f"{tmp_path}/state/tables/{name}/version={state.latest()}") if d.startswith("bucket=")]
+        assert len(written) == 1
+    before, after = ({r.issue_id: r.summary for r in state.tables(v)["issues"].collect()} for v in (first, state.latest()))
+    assert len(before) == 59 and after == before | {"7": "changed"}
+
+
+def test_a_failed_project_is_loaded_whole_in_a_later_run(spark, data_dir, tmp_path):
+    day = dt.datetime(2026, 7, 1)
+    landed = Landed(spark, data_dir, tmp_path / "landed")
+    state = SyncState(spark, f"file://{tmp_path}/state")
+    landed.land("one", day, ("1", day, "one", []))
+    sync(Landing(spark, landed.root), state)
+    landed.land("two", day + dt.timedelta(hours=1), ("2", day, "two", []))
+    failure = spark.createDataFrame([(1, landed.project.project_id, day + dt.timedelta(hours=1))], "instance_id int, project_id string, batch timestamp_ntz")
+    sync(Landing(spark, landed.root), state, failures=failure)
+    mark = lambda: state.watermarks(state.latest()).where(F.col("project_id") == landed.project.project_id).where("instance_id = 1").first()
+    assert (mark().last_status, mark().full_resync_requested) == ("FAILED", True)
+    assert state.tables(state.latest())["issues"].count() == 1
+    landed.land("three", day + dt.timedelta(hours=5), ("3", day, "three", []))
+    summary = sync(Landing(spark, landed.root), state).collect()
+    assert sum(r.upserted for r in summary) == 3 and (mark().last_status, mark().full_resync_requested) == ("SUCCESS", False)
+    assert state.tables(state.latest())["issues"].count() == 3
 
 
 def test_runs_are_measured_from_their_first_row(spark):
