@@ -388,11 +388,11 @@ def _load(
     cands = candidate_versions(todo)
     stored = None
     if version is not None:  # only the buckets of the issues at hand are read
-        stored = _stored_versions(state.tables(version, ("issues", "raw"), _buckets(state, cands)))
+        stored = _stored_versions(state.tables(version, ("issues", "raw"), state.buckets_of(cands)))
     outcomes = replay_outcomes(cands, stored, start, events, options["by_watermark"])
     summary = materialize(load_summary(cands, outcomes))
     now = cands.agg(F.max("landed_at")).first()[0] or _dt.datetime(1970, 1, 1)
-    touched = _buckets(state, outcomes.filter(~F.col("status").isin("stale", "failed")))
+    touched = state.buckets_of(outcomes.filter(~F.col("status").isin("stale", "failed")))
     tables = {}
     if touched or version is None:
         tables = apply_outcomes(todo, outcomes, None if version is None else state.tables(version, buckets=touched), now)
@@ -404,10 +404,6 @@ def _load(
     return summary
 
 
-def _buckets(state: SyncState, issues: DataFrame) -> list[int]:
-    return [r[0] for r in issues.select(state.bucket()).distinct().collect()]
-
-
 def _with_events(
     land: Landing, todo: Landing, start: DataFrame | None, loaded: _dt.datetime | None, last: _dt.datetime, options: dict
 ) -> tuple[Landing, Events | None]:
