@@ -83,14 +83,19 @@ def test_an_hour_in_parts_gives_the_same_tables_as_in_one_run(spark, data_dir, t
     assert found == expected
     ids = {r.issue_id for r in parts.tables(parts.latest())["issues"].collect()}
     assert ids == {"1", "9", "2", "3", "5"}
-    # A file that turns up hours after its landing time goes where it belongs, too.
-    landed.land("next", at(12, 10), ("1", at(12, 0), "second", ["11", "12"]))
-    load(parts)
-    landed.land("lost", at(9, 30), ("6", at(7, 0), "lost", []), ("1", at(8, 10), "between", ["13"]))
-    load(parts)
-    again = SyncState(spark, f"file://{tmp_path}/again")
-    load(again)
-    assert contents(parts, parts.latest()) == contents(again, again.latest())
+
+
+def test_a_late_file_is_loaded_from_the_last_state_without_later_hours(spark, tmp_path):
+    hour = lambda h: dt.datetime(2026, 7, 1, h)
+    state = SyncState(spark, f"file://{tmp_path}/state")
+    marks = spark.createDataFrame([(1, "p")], "instance_id int, project_id string")
+    files = lambda h: spark.createDataFrame([(1, f"f{h}", hour(h), hour(h))], "instance_id int, source_file string, landed_at timestamp_ntz, batch timestamp_ntz")
+    paths = spark.createDataFrame([], "path string, length long, modified timestamp")
+    for base, h in ((None, 9), (1, 10), (2, 11)):
+        state.commit(base, {}, [], marks, files(h), paths, hour(h))
+    assert state.base_for(hour(12)).version == 3 and state.base_for(hour(10)).version == 1 and state.base_for(hour(9)) is None
+    state.commit(1, {}, [], marks, files(10), paths, hour(10))  # more of the second hour: versions 2 and 3 lack it
+    assert state.base_for(hour(12)).version == 4 and state.base_for(hour(10)).version == 1
 
 
 def test_a_run_opens_new_files_and_writes_buckets_of_their_issues_only(spark, data_dir, tmp_path):
