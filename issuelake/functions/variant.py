@@ -41,9 +41,13 @@ def vtext(v) -> Column:
 
 
 def landed_text(v) -> Column:
-    """As ``vtext``, but a number that landed with a fraction of zero keeps it: 5.0 is not 5."""
+    """As ``vtext``, but a number that landed with a fraction of zero keeps it: 5.0 is not 5.
+
+    Whole numbers are decimals without a fraction only beyond 64 bits, and those stay as they are.
+    """
     text = vtext(v)
-    return F.when(F.schema_of_variant(_col(v)).rlike(r"^DECIMAL\(\d+,0\)$"), F.concat(text, F.lit(".0"))).otherwise(text)
+    had_fraction = F.schema_of_variant(_col(v)).rlike(r"^DECIMAL\(\d+,0\)$") & text.try_cast("bigint").isNotNull()
+    return F.when(had_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
 
 
 def text_number(text: Column) -> Column:

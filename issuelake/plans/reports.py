@@ -10,6 +10,7 @@ new batch) are the documented defaults of each report.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from issuelake.constants import NULL_GROUP, SUMMARY_BYTES
 from issuelake.functions import bare_date_midnight, normalize_text, to_storage_time, vhas, vstr
 from issuelake.operators import catalog as cat
-from issuelake.operators.audit import audit_constraints, audit_source_payloads, source_doctor
+from issuelake.operators.audit import audit_constraints, audit_source_payloads, doctor_failed, source_doctor
 from issuelake.operators.changelog import CHANGE_COLUMNS, unresolved_field_names
 from issuelake.operators.charts import (
     Filter,
@@ -57,7 +58,7 @@ from issuelake.operators.profile import profile_custom_fields as _profile_custom
 from issuelake.operators.profile import profile_fixed_columns as _profile_fixed
 from issuelake.operators.values import VALUE_COLUMNS
 from issuelake.plans.store import Landing
-from issuelake.session import work_dir
+from issuelake.session import materialize, work_dir
 from issuelake.sources.payloads import latest_per_issue
 from issuelake.sources.payloads import scan_issue_payloads as _scan
 from issuelake.sources.sinks import archive_raw_payloads as _archive
@@ -558,11 +559,14 @@ def audit_source_payloads_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_doctor_report(spark: SparkSession, root: str) -> DataFrame:
-    """Source shape checks per instance."""
+    """Source shape checks per instance; logs an error when any of them fails, so that a scheduler's alerts see it."""
     land = Landing(spark, root)
-    return source_doctor(
+    checks = materialize(source_doctor(
         land.docs, cat.latest_fetch(land.field_defs), land.table("status_list"), cat.latest_fetch(land.project_list, "listed_at")
-    )
+    ))
+    if doctor_failed(checks):
+        logging.getLogger(__name__).error("Source data under %s fail checks that the loads rely on", root)
+    return checks
 
 
 def _loaded_tables(land: Landing) -> dict:
@@ -786,7 +790,7 @@ def pseudonymize_documents_report(spark: SparkSession, root: str) -> DataFrame:
 
     from issuelake.operators.issues import pseudonymize_documents
 
-    current = Landing(spark, root).backfill.current
+    current = Landing(spark, root).current_valid
     out = f"{work_dir(spark)}/pseudonymous-{uuid.uuid4().hex}"
     pseudonymize_documents(current.select(*KEY, "issue_key", "doc")).select(*KEY, F.to_json("doc").alias("document")).write.parquet(out)
     documents = spark.read.parquet(out)

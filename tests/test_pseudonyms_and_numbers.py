@@ -24,9 +24,9 @@ def test_no_name_key_or_summary_is_written(spark, tmp_path):
 
 
 def test_number_texts_stay_as_landed(spark):
-    texts = ["5", "5.0", "0.5", "true", '"5.0"', '"x"']
+    texts = ["5", "5.0", "0.5", "true", '"5.0"', '"x"', "12345678901234567890", "-9223372036854775808"]
     df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", landed_text(F.parse_json("t")).alias("text"))
-    assert [r.text for r in df.collect()] == ["5", "5.0", "0.5", "true", "5.0", "x"]
+    assert [r.text for r in df.collect()] == ["5", "5.0", "0.5", "true", "5.0", "x", *texts[-2:]]
 
 
 def test_only_numbers_are_numbers(spark):
