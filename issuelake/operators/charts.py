@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from issuelake.constants import FIXED_FIELDS, MAX_ASOF_DAYS, MAX_CHART_LIMIT, NULL_GROUP, OTHER_GROUP, STORAGE_ZONE
+from issuelake.constants import (
+    FIXED_FIELDS, MAX_ASOF_DAYS, MAX_CHART_LIMIT, NULL_GROUP, OTHER_GROUP, STORAGE_ZONE, TRACKED_FIXED_FIELDS,
+)
 from issuelake.functions import parse_zone_minutes
 from issuelake.operators.history import sentinel
 
@@ -372,12 +374,12 @@ def asof_segments(history: DataFrame, field_ids: list[str]) -> DataFrame:
 
     Boundaries of all listed fields are merged per issue, and each field's
     value is carried forward from its latest boundary, so the work is linear
-    in the issue's history (no pairing of intervals).  One column per field
-    holds its text (NULL when the field has no interval yet).
+    in the issue's history (no pairing of intervals).  Two columns per field
+    hold its text and, as ``<field>:id``, its id (NULL when the field has no interval yet).
     """
     h = history.filter(F.col("field_id").isin(*field_ids))
     ev = h.groupBy(*KEY, "valid_from").agg(*[
-        F.max(F.when(F.col("field_id") == f, F.struct(F.col("val_str").alias("v")))).alias(f"_f{i}")
+        F.max(F.when(F.col("field_id") == f, F.struct(F.col("val_str").alias("v"), "val_id"))).alias(f"_f{i}")
         for i, f in enumerate(field_ids)
     ])
     w = Window.partitionBy(*KEY).orderBy("valid_from")
@@ -386,7 +388,8 @@ def asof_segments(history: DataFrame, field_ids: list[str]) -> DataFrame:
         ev = ev.withColumn(f"_f{i}", F.last(f"_f{i}", ignorenulls=True).over(carry))
     ev = ev.withColumn("valid_to", F.coalesce(F.lead("valid_from").over(w), sentinel()))
     return ev.select(
-        *KEY, "valid_from", "valid_to", *[F.col(f"_f{i}.v").alias(f) for i, f in enumerate(field_ids)]
+        *KEY, "valid_from", "valid_to", *[F.col(f"_f{i}.v").alias(f) for i, f in enumerate(field_ids)],
+        *[F.col(f"_f{i}.val_id").alias(f"{f}:id") for i, f in enumerate(field_ids)],
     )
 
 
@@ -398,15 +401,17 @@ def tracked_field_of(ref: str, kind: str) -> str:
 def chart_asof(
     history: DataFrame, issues: DataFrame, start: _dt.date, end: _dt.date, grain: str = "day",
     display_zone: str = "+09:00", series_field: str = "status_category", group_cols=(),
-    series_values=None,
+    series_values=None, by_id: bool = False,
 ) -> DataFrame:
     """Issue counts per snapshot by a field's past value, from field history.
 
+    With ``by_id``, the series is the value's id instead of its text: people who share a name stay apart.
+
     ``issues`` restricts the issues (deleted ones already excluded) and may
     carry ``group_cols`` such as the project.  Returns x, series and y (y > 0).
     """
     group_cols = list(group_cols)
-    h = history.filter(F.col("field_id") == series_field).select(*KEY, "valid_from", "valid_to", F.col("val_str").alias("series"))
+    h = history.filter(F.col("field_id") == series_field).select(*KEY, "valid_from", "valid_to", F.col("val_id" if by_id else "val_str").alias("series"))
     if series_values is not None:
         h = h.filter(F.col("series").isin(*series_values))
     h = h.join(issues.select(*KEY, *group_cols), KEY)
@@ -434,7 +439,10 @@ def filter_asof(
     seg = asof_segments(history, fields).join(iss.select(*KEY), KEY, "left_semi")
     for f in asof_f:
         fid = tracked_field_of(f.ref, f.kind)
-        seg = seg.filter(F.coalesce(_predicate(F.col(fid), T.StringType(), f.op, f.values), F.lit(False)))
+        # A filter on a person's key is tested on the id of the past value, not on its text.
+        is_id = f.kind == "system" and f.ref == TRACKED_FIXED_FIELDS.get(fid, (None, None))[1]
+        past = F.col(f"{fid}:id" if is_id else fid)
+        seg = seg.filter(F.coalesce(_predicate(past, T.StringType(), f.op, f.values), F.lit(False)))
     groups = []
     if series_field:
         seg = seg.withColumn("series", _group(series_field))

@@ -67,3 +67,27 @@ def apply_delete_verdicts(issues: DataFrame, verdicts: DataFrame, now) -> DataFr
         .withColumn("delete_reason", F.when(gone, F.col("_v")).when(moved_in, F.lit(None)).otherwise(old_reason).cast("string"))
     )
     return out.drop("_v", "_p", "_k")
+
+
+def find_lost_issues(listed: DataFrame, stored: DataFrame, documents: DataFrame) -> DataFrame:
+    """Live issues that aren't stored under their listed project, each with the cause.
+
+    ``listed`` and ``stored`` have instance_id, project_id and issue_id; ``documents`` has one row per
+    landed document with instance_id, issue_id, landed_at and ``sound`` (nothing speaks against loading it).
+
+    ``cause`` is ``other_project`` (stored there), ``never_landed``, ``rejected`` (no document is sound) or
+    ``passed_over`` (a sound one landed, yet the load left it out).
+    """
+    landed = documents.groupBy(*KEY).agg(F.max("landed_at").alias("last_landed_at"), F.bool_or("sound").alias("_sound"))
+    lost = listed.select(*KEY, "project_id").distinct().join(
+        stored.select(*KEY, F.col("project_id").alias("stored_project_id"), F.lit(True).alias("_stored")), KEY, "left"
+    ).filter(~F.col("stored_project_id").eqNullSafe(F.col("project_id")))
+    cause = (
+        F.when(F.col("_stored"), "other_project")
+        .when(F.col("last_landed_at").isNull(), "never_landed")
+        .when(~F.col("_sound"), "rejected")
+        .otherwise("passed_over")
+    )
+    return lost.join(landed, KEY, "left").select(
+        "instance_id", "project_id", "issue_id", cause.alias("cause"), "stored_project_id", "last_landed_at"
+    )

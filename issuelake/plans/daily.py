@@ -8,7 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from issuelake.constants import NULL_GROUP
 from issuelake.operators import catalog as cat
+from issuelake.operators.charts import asof_segments
 from issuelake.operators.history import history_as_text
 from issuelake.operators.profile import daily_profile, merge_profile
 from issuelake.operators.reconcile import apply_delete_verdicts, classify_missing_issues, find_missing_issues
@@ -158,6 +160,35 @@ def flow_report(spark: SparkSession, root: str) -> DataFrame:
     return flow_times(loaded.chart_issues(RUNS[0], with_first_done=True), loaded.history)
 
 
+def held_times(issues: DataFrame, history: DataFrame, end: _dt.datetime) -> DataFrame:
+    """Per person and month: how many unfinished issues they held before ``end`` (storage time), and for how long.
+
+    People are told apart by key.  Issues without an assignee are held by ``__NULL__``.
+    """
+    upto, next_month = F.lit(end).cast("timestamp_ntz"), F.add_months("month", 1).cast("timestamp_ntz")
+    segments = (
+        asof_segments(history, ["assignee", "status_category"]).join(issues.select(*KEY), KEY, "left_semi")
+        .where(F.col("status_category").isin("new", "indeterminate", "undefined"))
+        .withColumn("until", F.least("valid_to", upto)).where("valid_from < until")
+    )
+    months = F.sequence(F.trunc("valid_from", "month"), F.trunc(F.col("until") - F.expr("INTERVAL '0.000001' SECOND"), "month"), F.expr("INTERVAL 1 MONTH"))
+    held = (
+        segments.withColumn("month", F.explode(months))
+        .withColumn("from", F.greatest("valid_from", F.col("month").cast("timestamp_ntz"))).withColumn("to", F.least("until", next_month))
+        .withColumn("person", F.coalesce("assignee:id", F.lit(NULL_GROUP)))
+    )
+    label = F.when(F.col("person") == NULL_GROUP, NULL_GROUP).otherwise(F.max("assignee"))
+    return held.groupBy("instance_id", "person", "month").agg(
+        label.alias("label"), F.count_distinct("issue_id").alias("issues"), F.sum(_seconds("`from`", "`to`").cast("decimal(28,6)")).cast("double").alias("held_sec")
+    ).select("instance_id", F.col("person").alias("assignee_key"), "month", "label", "issues", "held_sec")
+
+
+def assignee_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Unfinished issues and the time they were held, per past assignee and month up to October 2026."""
+    loaded = Landing(spark, root).backfill
+    return held_times(loaded.chart_issues(RUNS[0]), loaded.history, _dt.datetime(2026, 10, 1))
+
+
 def hourly_sync_tables(spark: SparkSession, root: str) -> DataFrame:
     """The issues, values, changes and history that the hourly load leaves, as one table of cells."""
     folder = new_state_folder(spark, "hourly")
