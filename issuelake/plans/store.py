@@ -10,6 +10,7 @@ tables, as plain DataFrames (nothing is collected and nothing is written; see
 from __future__ import annotations
 
 import datetime as _dt
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +81,12 @@ class Landing:
         """This landing with other issue payloads."""
         return Landing(self.spark, self.root, self.zone, payloads=payloads, only_project=self.only_project)
 
+    def with_pages(self, pages: DataFrame) -> "Landing":
+        """This landing with other change-log pages."""
+        other = copy(self)
+        other.pages = pages
+        return other
+
     @property
     def is_whole(self) -> bool:
         """Whether this is all that has landed, without a time limit."""
