@@ -127,58 +127,57 @@ def doctor_failed(checks: DataFrame) -> bool:
     return checks.filter(F.col("result") == "FAIL").limit(1).count() > 0
 
 
-def _count(df: DataFrame, table: str, rule: str, cond: F.Column | None = None) -> DataFrame:
-    agg = F.count_if(cond) if cond is not None else F.count("*")
-    return df.agg(agg.cast("long").alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations"
-    )
-
-
-def _dup_rows(df: DataFrame, keys: list[str], table: str, rule: str) -> DataFrame:
-    g = df.groupBy(*keys).agg(F.count("*").alias("_n"))
-    return g.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations"
+def _rule_row(table: str, rule: str, violations: F.Column) -> F.Column:
+    return F.struct(
+        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.coalesce(violations, F.lit(0)).cast("long").alias("violations")
     )
 
 
 def audit_constraints(issues: DataFrame, values: DataFrame, changes: DataFrame, history: DataFrame) -> DataFrame:
-    """Rows breaking key, uniqueness, reference, not-null, category, byte-width and interval rules."""
+    """Rows breaking key, uniqueness, reference, not-null, category, byte-width and interval rules.
+
+    Each table is read once for all its row rules and its key.  Only keys and flags are shuffled, by issue, and then
+    meet as counts per issue, which also shows rows without an issue.  A NULL id belongs to no issue.  The
+    uniqueness of issue keys needs a second look at the issues.
+    """
     k = ["instance_id", "issue_id"]
-    keys = {
-        "issues": k,
-        "values": k + ["field_id", "val_seq"],
-        "changes": k + ["history_id", "item_seq"],
-        "history": k + ["field_id", "valid_from"],
-    }
+    keys = {"issues": k, "values": k + ["field_id", "val_seq"], "changes": k + ["history_id", "item_seq"], "history": k + ["field_id", "valid_from"]}
     tables = {"issues": issues, "values": values, "changes": changes, "history": history}
-    parts = []
+
+    def wide(limits: dict[str, int]) -> F.Column:
+        return F.greatest(F.lit(False), *[F.octet_length(c) > n for c, n in limits.items()])
+
+    value_limits = {"val_str": VAL_STR_BYTES, "val_id": VAL_ID_BYTES}
+    rules = {
+        "issues": {
+            "width": wide({"summary": SUMMARY_BYTES}),
+            "category": ~F.coalesce(F.col("status_category").isin(*STATUS_CATEGORIES, UNDEFINED_CATEGORY), F.lit(False)),
+        },
+        "values": {"width": wide(value_limits)},
+        "changes": {"width": wide({"from_str": CHANGE_TEXT_BYTES, "to_str": CHANGE_TEXT_BYTES})},
+        "history": {"width": wide(value_limits), "interval": ~F.coalesce(F.col("valid_from") < F.col("valid_to"), F.lit(False))},
+    }
+    counted = None
     for name, df in tables.items():
-        parts.append(_dup_rows(df, keys[name], name, "pk"))
-        null_key = F.lit(False)
-        for c in keys[name]:
-            null_key = null_key | F.col(c).isNull()
-        if name == "issues":
-            for c in ("project_id", "issue_key", "created_at", "updated_at"):
-                null_key = null_key | F.col(c).isNull()
-        parts.append(_count(df, name, "not_null", null_key))
-        if name != "issues":
-            orphans = df.join(issues.select(*k), k, "left_anti")
-            parts.append(_count(orphans, name, "fk"))
-    parts.append(_dup_rows(issues.filter(F.col("issue_key").isNotNull()), ["instance_id", "issue_key"], "issues", "unique_key"))
-    parts.append(_count(issues, "issues", "category",
-                        ~F.coalesce(F.col("status_category").isin(*STATUS_CATEGORIES, UNDEFINED_CATEGORY), F.lit(False))))
-    parts.append(_count(issues, "issues", "width", F.coalesce(F.octet_length("summary") > SUMMARY_BYTES, F.lit(False))))
-    parts.append(_count(values, "values", "width",
-                        F.coalesce(F.octet_length("val_str") > VAL_STR_BYTES, F.lit(False))
-                        | F.coalesce(F.octet_length("val_id") > VAL_ID_BYTES, F.lit(False))))
-    parts.append(_count(changes, "changes", "width",
-                        F.coalesce(F.octet_length("from_str") > CHANGE_TEXT_BYTES, F.lit(False))
-                        | F.coalesce(F.octet_length("to_str") > CHANGE_TEXT_BYTES, F.lit(False))))
-    parts.append(_count(history, "history", "width",
-                        F.coalesce(F.octet_length("val_str") > VAL_STR_BYTES, F.lit(False))
-                        | F.coalesce(F.octet_length("val_id") > VAL_ID_BYTES, F.lit(False))))
-    parts.append(_count(history, "history", "interval", ~F.coalesce(F.col("valid_from") < F.col("valid_to"), F.lit(False))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        needed = keys[name] + (["project_id", "issue_key", "created_at", "updated_at"] if name == "issues" else [])
+        rules[name]["not_null"] = F.greatest(*[F.col(c).isNull() for c in needed])
+        flags = df.select(*keys[name], *[broken.alias(f"{name}_{rule}") for rule, broken in rules[name].items()]).repartition(*k)
+        by_key = flags.groupBy(*keys[name]).agg(F.count("*").alias(f"{name}_rows"), *[F.count_if(f"{name}_{r}").alias(f"{name}_{r}") for r in rules[name]])
+        by_issue = by_key.withColumn(f"{name}_pk", F.col(f"{name}_rows") - 1).groupBy(*k).agg(
+            *[F.sum(f"{name}_{x}").alias(f"{name}_{x}") for x in ("rows", "pk", *rules[name])]
+        )
+        counted = by_issue if counted is None else counted.unionByName(by_issue, allowMissingColumns=True)
+    sums = [c for c in counted.columns if c not in k]
+    per_issue = counted.groupBy(*k).agg(*[F.sum(c).alias(c) for c in sums])
+    orphaned = F.col("issues_rows").isNull() | F.col("instance_id").isNull() | F.col("issue_id").isNull()
+    totals = per_issue.agg(
+        *[F.sum(c).alias(c) for c in sums],
+        *[F.sum(F.when(orphaned, F.col(f"{name}_rows"))).alias(f"{name}_fk") for name in tables if name != "issues"],
+    )
+    rows = [
+        _rule_row(name, rule, F.col(f"{name}_{rule}"))
+        for name in tables for rule in ("pk", *rules[name], *(() if name == "issues" else ("fk",)))
+    ]
+    by_name = issues.filter(F.col("issue_key").isNotNull()).groupBy("instance_id", "issue_key").agg((F.count("*") - 1).alias("more"))
+    unique_key = by_name.agg(F.sum("more").alias("more")).select(F.inline(F.array(_rule_row("issues", "unique_key", F.col("more")))))
+    return totals.select(F.inline(F.array(*rows))).unionByName(unique_key)

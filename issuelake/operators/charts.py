@@ -22,10 +22,13 @@ from issuelake.constants import (
 )
 from issuelake.functions import parse_zone_minutes
 from issuelake.operators.history import sentinel
+from issuelake.session import materialize
 
 KEY = ["instance_id", "issue_id"]
 POSITIVE_OPS = ("eq", "in", "between", "gt", "gte", "lt", "lte", "contains", "is_not_null")
 ALL_OPS = POSITIVE_OPS + ("not_in", "is_null")
+#: A drill-down page that ends within so many rows is cut from the first rows of each partition.
+NEAR_ROWS = 10_000
 COLUMN_FIELD = {spec[0]: fid for fid, spec in FIXED_FIELDS.items()}
 
 
@@ -259,15 +262,55 @@ def chart_top_n(chart: DataFrame, agg: str = "count", limit: int = 100, y: str =
     raise ValueError(agg)
 
 
-def drill_down_issues(issues: DataFrame, order: list, limit: int, offset: int = 0) -> DataFrame:
+def drill_down_issues(issues: DataFrame, order: list, limit: int, offset: int = 0, near: int = NEAR_ROWS) -> DataFrame:
     """The sorted, paged issues behind a chart cell, with 1-based ``row_no`` in the whole order.
 
-    ``order`` must be a total order.  Spark takes the first ``offset + limit``
-    rows per partition before merging, so no task holds the whole list.
+    ``order`` must be a total order.  For a page that ends within the first ``near`` rows, Spark takes the
+    first rows of each partition and merges them.  For a deeper one, the issues are dealt to ranges of the
+    order, and only the ranges that the page touches are sorted, so no task holds all rows before it.  Pass
+    only the columns to show, as those are written once for a deep page.  A page past the end has no rows.
     """
-    head = issues.orderBy(*order).limit(offset + limit)
-    w = Window.orderBy(*order)
-    return head.withColumn("row_no", F.row_number().over(w).cast("int")).filter(F.col("row_no") > offset)
+    end = offset + limit
+    if end <= near:
+        head = issues.orderBy(*order).limit(end)
+        return head.withColumn("row_no", F.row_number().over(Window.orderBy(*order)).cast("int")).filter(F.col("row_no") > offset)
+    # The ranges come from a sample, so they are kept before they are counted.
+    ranges = materialize(issues.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    before, touched = 0, {}
+    for part, rows in ranges.groupBy("_range").count().orderBy("_range").collect():
+        if before < end and before + rows > offset:
+            touched[part] = before
+        before += rows
+    start = F.lit(0)
+    for part, rows in touched.items():
+        start = F.when(F.col("_range") == part, rows).otherwise(start)
+    rank = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    page = ranges.filter(F.col("_range").isin(*touched)).withColumn("row_no", (rank + start).cast("int"))
+    return page.filter((F.col("row_no") > offset) & (F.col("row_no") <= end)).drop("_range")
+
+
+def review_unified_values(issues: DataFrame, values: DataFrame, unified_members: DataFrame, value_map: DataFrame) -> DataFrame:
+    """The raw values of unified fields, what they are mapped to, and how many issues and instances share them.
+
+    One row per instance, field and raw value in use by ``issues``.  ``value`` is the approved canonical value,
+    else the raw one; ``mapped`` tells whether there is an approved one.  ``shared_by`` counts the instances
+    that have the value in the unified group; 1 marks a value that no other instance has.
+    """
+    field, raw = ["instance_id", "field_id"], ["unified_id", "instance_id", "field_id", "raw_value"]
+    members = unified_members.select(*field, "unified_id", "unified_name").distinct()
+    used = (
+        values.filter(F.col("val_str").isNotNull()).select("instance_id", "issue_id", "field_id", F.col("val_str").alias("raw_value"))
+        .join(members, field).join(issues.select("instance_id", "issue_id"), ["instance_id", "issue_id"], "left_semi")
+        .groupBy(*raw, "unified_name").agg(F.count_distinct("issue_id").alias("issues"))
+    )
+    approved = value_map.select(*raw, "canonical_value").distinct()
+    named = materialize(used.join(approved, raw, "left").select(
+        *raw, "unified_name", F.coalesce("canonical_value", "raw_value").alias("value"), F.col("canonical_value").isNotNull().alias("mapped"), "issues"
+    ))
+    shared = named.groupBy("unified_id", "value").agg(F.count_distinct("instance_id").alias("shared_by"))
+    return named.join(shared, ["unified_id", "value"]).select(
+        "instance_id", "field_id", "raw_value", "unified_id", "unified_name", "value", "mapped", "issues", "shared_by"
+    )
 
 
 # ---- past-state (as-of) charts -------------------------------------------------------------

@@ -61,7 +61,8 @@ def with_validation(docs: DataFrame, catalog: DataFrame, zone: str = "+09:00") -
     ``basic_ok`` holds for documents with id, key, project id, parseable
     created and updated, numeric time fields and histories that all carry an
     id and a time; ``reasons`` is empty when, in addition, resolution and due
-    dates and every catalogued number or date value parse.
+    dates and every catalogued number or date value parse.  ``raw_text`` is the
+    landed text of rejected documents, and NULL for others.
     """
     typed = typed_eav_fields(catalog)
     d = docs.join(F.broadcast(typed), "instance_id", "left").withColumn(
@@ -130,7 +131,8 @@ def with_validation(docs: DataFrame, catalog: DataFrame, zone: str = "+09:00") -
     return (
         d.withColumn("reasons", F.array_sort(F.array_compact(F.array(*tags))))
         .withColumn("basic_ok", basic_ok)
-        .drop("_typed", "_fields", "_core_bad_date", "_bad_time")
+        .withColumn("raw_text", F.when(F.size("reasons") > 0, F.col("payload")))
+        .drop("_typed", "_fields", "_core_bad_date", "_bad_time", "payload")
     )
 
 
@@ -138,11 +140,11 @@ def quarantine_payloads(validated: DataFrame) -> DataFrame:
     """Every landed document the load must reject whole, with all its reasons.
 
     One row per distinct (source_file, line_no, doc_pos); identical repeated
-    payload rows give one row.  The raw text of unparseable payloads is kept.
+    payload rows give one row.  ``raw_text`` is the landed line, character for character.
     """
     return (
         validated.filter(F.size("reasons") > 0)
-        .select("instance_id", "source_file", "line_no", "doc_pos", "issue_id", "reasons", F.coalesce("raw_text", F.to_json("doc")).alias("raw_text"))
+        .select("instance_id", "source_file", "line_no", "doc_pos", "issue_id", "reasons", "raw_text")
         .dropDuplicates(["source_file", "line_no", "doc_pos"])
     )
 
@@ -167,7 +169,7 @@ def accepted_versions(validated: DataFrame) -> DataFrame:
 def latest_payload_per_issue(docs: DataFrame) -> DataFrame:
     """One version per issue among documents with id and parseable update time."""
     return latest_per_issue(
-        docs.filter(F.col("issue_id").isNotNull() & F.col("updated_at").isNotNull())
+        docs.drop("doc", "raw_text").filter(F.col("issue_id").isNotNull() & F.col("updated_at").isNotNull())
     ).select(
         "instance_id", "issue_id", "project_id", "issue_key", "updated_at", "landed_at",
         "source_file", "line_no", "doc_pos",

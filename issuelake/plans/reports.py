@@ -33,6 +33,7 @@ from issuelake.operators.charts import (
     drill_down_issues,
     filter_asof,
     filter_issues,
+    review_unified_values,
 )
 from issuelake.operators.documents import latest_payload_per_issue, quarantine_payloads
 from issuelake.operators.export import export_issue_sample, issue_sample
@@ -669,7 +670,14 @@ def drill_down_issues_report(spark: SparkSession, root: str) -> DataFrame:
     iss = _chart_issues(land, 2).join(F.broadcast(help_), ["instance_id", "project_id"], "left_semi")
     iss = filter_issues(iss, land.backfill.values, [Filter("status_category", "eq", ("indeterminate",))])
     order = [F.col("updated_at").desc(), F.col("instance_id").asc(), F.col("issue_id").asc()]
-    return drill_down_issues(iss, order, 50, 100).select("row_no", "instance_id", "issue_id", "issue_key", "updated_at")
+    shown = iss.select("instance_id", "issue_id", "issue_key", "updated_at")
+    return drill_down_issues(shown, order, 50, 100).select("row_no", *shown.columns)
+
+
+def review_unified_values_report(spark: SparkSession, root: str) -> DataFrame:
+    """Values of unified fields that are in use, for admins who map them to canonical ones."""
+    land = Landing(spark, root)
+    return review_unified_values(_chart_issues(land), land.backfill.values, land.table("unified_links"), land.table("value_aliases"))
 
 
 def chart_request(spark: SparkSession, root: str, spec: dict | None = None) -> DataFrame:

@@ -125,7 +125,7 @@ class Landing:
 
     @cached_property
     def docs(self) -> DataFrame:
-        return explode_documents(self.payloads, self.zone)
+        return explode_documents(self.payloads, self.zone).drop("payload")
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -139,7 +139,7 @@ class Landing:
 
     @cached_property
     def validated(self) -> DataFrame:
-        return materialize(with_validation(self.docs, self.catalog, self.zone))
+        return materialize(with_validation(explode_documents(self.payloads, self.zone), self.catalog, self.zone))
 
     @cached_property
     def statuses(self) -> DataFrame:

@@ -22,7 +22,7 @@ def explode_documents(payloads: DataFrame, zone: str = "+09:00") -> DataFrame:
 
     Columns: the landed columns, ``doc_pos``, ``doc`` (VARIANT, NULL when
     unparseable), ``issue_id``, ``issue_key``, ``project_id``, ``updated_at``
-    (storage wall clock) and ``raw_text`` (payload text of unparseable rows).
+    (storage wall clock), ``raw_text`` (payload text of unparseable rows) and ``payload``.
     """
     root = F.try_parse_json(F.col("payload"))
     issues = vget(root, "$.issues", "array<variant>")
@@ -45,6 +45,7 @@ def explode_documents(payloads: DataFrame, zone: str = "+09:00") -> DataFrame:
         vstr("doc", "$.fields.project.id").alias("project_id"),
         to_storage_time(vstr("doc", "$.fields.updated"), zone).alias("updated_at"),
         F.when(F.col("doc").isNull(), F.col("payload")).alias("raw_text"),
+        "payload",
     )
 
 

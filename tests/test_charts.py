@@ -7,6 +7,7 @@ from issuelake.operators.charts import (
     chart_top_n,
     drill_down_issues,
     filter_issues,
+    review_unified_values,
 )
 from pyspark.sql import functions as F
 
@@ -92,6 +93,36 @@ def test_drill_down_pages_a_total_order(spark):
     assert [r.issue_id for r in page] == [r.issue_id for r in full[4:7]]
 
 
+def test_deep_pages_equal_near_ones(spark):
+    iss = spark.range(0, 500, 1, 7).select(F.lit(1).alias("instance_id"), F.col("id").cast("string").alias("issue_id"), (F.col("id") % 9).alias("age"))
+    order = [F.col("age").desc(), F.col("issue_id").asc()]
+    full = [r.issue_id for r in iss.orderBy(*order).collect()]
+    for offset, limit in ((0, 5), (123, 200), (490, 50), (499, 1), (500, 10)):
+        page = drill_down_issues(iss, order, limit, offset, near=0).orderBy("row_no").collect()
+        assert [(r.row_no, r.issue_id) for r in page] == [(i + 1, x) for i, x in enumerate(full)][offset:offset + limit]
+    assert drill_down_issues(iss.limit(0), order, 5, near=0).isEmpty()
+
+
+def test_unified_values_show_what_is_unmapped_or_shared(spark):
+    # Made-up team names; the last value belongs to an issue that isn't charted, the one before to another field.
+    rows = [
+        (1, "1", "f1", 0, "Web"), (1, "1", "f1", 1, "web"), (1, "2", "f1", 0, "Web"), (2, "1", "g1", 0, "Frontend"),
+        (2, "1", "g1", 1, None), (2, "1", "g1", 2, "Web "), (1, "1", "f2", 0, "Web"), (1, "3", "f1", 0, "Gone"),
+    ]
+    values = spark.createDataFrame(rows, "instance_id int, issue_id string, field_id string, val_seq int, val_str string")
+    issues = spark.createDataFrame([(1, "1"), (1, "2"), (2, "1")], "instance_id int, issue_id string")
+    members = spark.createDataFrame([(7, "Team", 1, "f1"), (7, "Team", 2, "g1")], "unified_id int, unified_name string, instance_id int, field_id string")
+    aliases = spark.createDataFrame(
+        [(7, 2, "g1", "Frontend", "Web"), (7, 1, "f1", "Web", "Web"), (7, 1, "f1", "unused", "Web"), (8, 1, "f1", "web", "Web")],
+        "unified_id int, instance_id int, field_id string, raw_value string, canonical_value string",
+    )
+    got = {tuple(r) for r in review_unified_values(issues, values, members, aliases).collect()}
+    assert got == {
+        (1, "f1", "Web", 7, "Team", "Web", True, 2, 2), (1, "f1", "web", 7, "Team", "web", False, 1, 1),
+        (2, "g1", "Frontend", 7, "Team", "Web", True, 1, 2), (2, "g1", "Web ", 7, "Team", "Web ", False, 1, 1),
+    }
+
+
 def _brute_asof(rows, start, end):
     out = {}
     d = start
