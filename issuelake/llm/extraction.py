@@ -4,6 +4,9 @@ The text of a page is a list of blocks, and every block-level element covers a r
 of such a run says what the element contains.  Spark counts on how many different pages of its host
 each hash occurs; elements on at least half of them are the site's template and go.  Elements whose
 name, class or role says that they are no content go as well, which also serves hosts with few pages.
+
+Within an article such words may belong to its subject, as in ``related-work``.  There, headings stay, and an
+element goes only if one of its names is such a word as a whole, or if the host uses the same names again.
 """
 
 from __future__ import annotations
@@ -14,18 +17,21 @@ from collections.abc import Iterator
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuelake.llm.common import written
 
 #: A template element is on this share of a host's pages, and on this many at least.
 SHARE, LEAST_PAGES = 0.5, 5
+#: Names that hold a marking word mark an element of an article if they are on this share of the host's pages, and on this many.
+MARK_SHARE, LEAST_MARKED = 0.05, 2
 #: Elements that begin and end a block.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements without content of the article.
 DROPPED = frozenset(
@@ -49,25 +55,41 @@ TOKEN = re.compile(
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
-def _is_dropped(name: str, rest: str, in_article: bool) -> bool:
-    """Whether an element holds no content; a header within the article does."""
-    if name in DROPPED or name == "header" and not in_article:
+def _names(rest: str) -> str:
+    """The classes, id and role of an element."""
+    return " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(rest)).lower() if "=" in rest else ""
+
+
+def _is_marked(names: str) -> bool:
+    return not MARKS.isdisjoint(re.split(r"[^a-z]+", names))
+
+
+def _is_dropped(name: str, names: str, in_main: bool, in_article: bool) -> bool:
+    """Whether an element holds no content; a header within the main part does."""
+    if name in DROPPED or name == "header" and not in_main:
         return True
-    if name in ("html", "body", "article", "main") or "=" not in rest:
-        return name == "article" and "comment" in rest.lower()
-    marks = " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(rest))
-    return not MARKS.isdisjoint(re.split(r"[^a-z]+", marks.lower()))
+    if name == "article":
+        return "comment" in names
+    if name in ("html", "body", "main") or in_article and name in HEADINGS:
+        return False
+    return not MARKS.isdisjoint(names.split()) if in_article else _is_marked(names)
+
+
+def _digest(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
 
 
-def parse_page(source: str) -> tuple[list[str], list[tuple[int, int, int]], list[tuple[int, int]]]:
+def parse_page(source: str) -> tuple[list[str], list[tuple[int, int, int]], list[tuple[int, int]], list[tuple[int, int, int]]]:
     """The blocks of a page outside dropped elements; the first block, end and hash of each element; the runs in an article.
 
+    Last come the elements of articles whose names hold a marking word, with the hash of their names.
     Elements that were never closed end with the element around them.
     """
     blocks: list[str] = []
     elements: list[tuple[int, int, int]] = []
     articles: list[tuple[int, int]] = []
-    stack: list[tuple[str, int]] = []
+    marked: list[tuple[int, int, int]] = []
+    stack: list[tuple[str, int, str]] = []
     text: list[str] = []
     hidden = depth = 0  # open elements up to and with the dropped one; open articles
 
@@ -80,11 +102,13 @@ def parse_page(source: str) -> tuple[list[str], list[tuple[int, int, int]], list
     def close(at: int) -> None:
         nonlocal hidden, depth
         while len(stack) > at:
-            name, first = stack.pop()
+            name, first, names = stack.pop()
             if name in BLOCKS:
                 flush()
                 if not hidden and len(blocks) > first and name not in ("html", "body"):
-                    elements.append((first, len(blocks), xxhash.xxh3_64_intdigest("\n".join([name, *blocks[first:]])) - (1 << 63)))
+                    elements.append((first, len(blocks), _digest("\n".join([name, *blocks[first:]]))))
+                    if name not in HEADINGS and _is_marked(names) and any(outer[0] == "article" for outer in stack):
+                        marked.append((first, len(blocks), _digest(f"{name} {names}")))
             if name in ("article", "main"):
                 depth -= 1
                 if not hidden and not depth:
@@ -121,18 +145,23 @@ def parse_page(source: str) -> tuple[list[str], list[tuple[int, int, int]], list
         if name in VOID:
             continue
         depth += name in ("article", "main")
-        stack.append((name, len(blocks)))
-        if not hidden and _is_dropped(name, token["rest"], depth > 0):
+        names = "" if hidden else _names(token["rest"])
+        in_article = any(outer[0] == "article" for outer in stack)
+        stack.append((name, len(blocks), names))
+        if not hidden and _is_dropped(name, names, depth > 0, in_article):
             flush()
             hidden = len(stack)
     if not hidden and end < len(source):
         text.append(source[end:])
     close(0)
     flush()
-    return blocks, elements, articles
+    return blocks, elements, articles, marked
 
 
-PARSED = "page_id long, url string, blocks array<string>, elements array<struct<first:int,end:int,hash:long>>, articles array<struct<first:int,end:int>>"
+PARSED = (
+    "page_id long, url string, blocks array<string>, elements array<struct<first:int,end:int,hash:long>>, "
+    "articles array<struct<first:int,end:int>>, marked array<struct<first:int,end:int,hash:long>>"
+)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -145,20 +174,34 @@ def parse_pages(pages: DataFrame) -> DataFrame:
                 "page_id": batch["page_id"].astype("Int64"), "url": batch["url"], "blocks": [p[0] for p in parsed],
                 "elements": [[{"first": a, "end": b, "hash": h} for a, b, h in p[1]] for p in parsed],
                 "articles": [[{"first": a, "end": b} for a, b in p[2]] for p in parsed],
+                "marked": [[{"first": a, "end": b, "hash": h} for a, b, h in p[3]] for p in parsed],
             })
 
     return pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html").mapInPandas(parse, PARSED)
 
 
+def _inside(ranges: str, i: Column) -> Column:
+    return F.exists(ranges, lambda r: (r["first"] <= i) & (i < r["end"]))
+
+
 def template_elements(parsed: DataFrame) -> DataFrame:
-    """``host`` and ``template``, the hashes of the elements that recur on its pages; equal pages count once."""
-    pages = parsed.select("host", F.xxhash64("blocks").alias("page"), F.array_distinct("elements.hash").alias("hashes"))
-    sizes = pages.groupBy("host").agg(F.count_distinct("page").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
+    """``host`` and ``template``, the hashes of the elements, and of the marking names, that recur on its pages.
+
+    Pages with the same article, or the same text where none is marked, count once.
+    """
+    pages = parsed.select("host", F.xxhash64("content").alias("page"), F.array_distinct("elements.hash").alias("hashes"), F.array_distinct("marked.hash").alias("names"))
+    sizes = pages.groupBy("host").agg(F.count_distinct("page").alias("pages"))
+    # A name's hash differs from those of contents, so both are counted together.
+    both = pages.select("host", "page", F.explode(F.concat(
+        F.transform("hashes", lambda h: F.struct(h.alias("hash"), F.lit(False).alias("named"))),
+        F.transform("names", lambda h: F.struct(h.alias("hash"), F.lit(True).alias("named"))),
+    )).alias("e"))
+    on, share = F.col("on"), F.col("on") / F.col("pages")
+    recurs = F.when(F.col("named"), (on >= LEAST_MARKED) & (share >= MARK_SHARE)).otherwise((on >= LEAST_PAGES) & (share >= SHARE))
     return (
-        pages.select("host", "page", F.explode("hashes").alias("hash")).distinct()
-        .groupBy("host", "hash").agg(F.count("*").alias("on")).where(F.col("on") >= LEAST_PAGES)
-        .join(sizes, "host").where(F.col("on") >= SHARE * F.col("pages"))
-        # A host has few of these: each is on half of its pages.
+        both.select("host", "page", "e.*").distinct().groupBy("host", "hash", "named").agg(F.count("*").alias("on"))
+        .where(on >= min(LEAST_MARKED, LEAST_PAGES)).join(sizes, "host").where(recurs)
+        # A host has few of these: each is on a fixed share of its pages.
         .groupBy("host").agg(F.collect_list("hash").alias("template"))
     )
 
@@ -166,23 +209,17 @@ def template_elements(parsed: DataFrame) -> DataFrame:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every row of ``pages``.
 
-    Blocks are joined by an empty line.  If a page marks its article, text outside goes, too.  A page that
-    is mostly made of recurring elements is a copy of others, not a template, and keeps them.  Null, empty
-    and text-free pages have an empty text.
+    Blocks are joined by an empty line.  If a page marks its article, text outside goes, too.  Copies of a page
+    don't make its text a template.  Null, empty and text-free pages have an empty text; repeated rows stay.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    parsed = written(parse_pages(pages)).withColumn("host", host)
-    template = written(template_elements(parsed))
-
-    def inside(ranges: str, i):
-        return F.exists(ranges, lambda r: (r["first"] <= i) & (i < r["end"]))
-
-    chars = lambda blocks: F.aggregate(blocks, F.lit(0).cast("long"), lambda n, b: n + F.length(b))
+    content = F.filter("blocks", lambda b, i: (F.size("articles") == 0) | _inside("articles", i))
+    parsed = written(parse_pages(pages)).withColumn("host", host).withColumn("content", content)
+    known = F.coalesce("template", F.array().cast("array<long>"))
     return (
-        parsed.join(template, "host", "left")
-        .withColumn("template", F.filter("elements", lambda e: F.array_contains(F.coalesce("template", F.array().cast("array<long>")), e["hash"])))
-        .withColumn("article", F.filter("blocks", lambda b, i: (F.size("articles") == 0) | inside("articles", i)))
-        .withColumn("own", F.filter("blocks", lambda b, i: ((F.size("articles") == 0) | inside("articles", i)) & ~inside("template", i)))
-        .withColumn("text", F.array_join(F.when(2 * chars(F.col("own")) >= chars(F.col("article")), F.col("own")).otherwise(F.col("article")), "\n\n"))
+        parsed.join(written(template_elements(parsed)), "host", "left")
+        .withColumn("gone", F.filter(F.concat("elements", "marked"), lambda e: F.array_contains(known, e["hash"])))
+        .withColumn("own", F.filter("blocks", lambda b, i: ((F.size("articles") == 0) | _inside("articles", i)) & ~_inside("gone", i)))
+        .withColumn("text", F.array_join("own", "\n\n"))
         .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
     )
