@@ -13,14 +13,16 @@ Instead the whole sequence is solved at once.  Given every project's
 watermark before every batch, each issue's outcome in each batch follows
 from window functions over that issue's versions in batch order (the stored
 version is the running maximum of accepted versions).  The watermarks in
-turn follow from the written versions by a window over each project's
-batches.  The two steps are iterated from "no watermark" until the
-watermarks stop changing.  A batch's watermark depends only on earlier
-batches, so the fixed point is unique and equals the batch-by-batch result;
-round k already settles the first k batches, and in practice a few rounds
-suffice.  Every round is a shuffle on the issue key plus a tiny per-project
-window, so the work scales with the landed data, not with the number of
-batches.
+turn follow from what each batch would write of each project if no watermark
+held it back: one walk through a project's batches moves its watermark where
+the newest of that passes it.  The two steps are iterated from "no watermark"
+until the watermarks stop changing.  A batch's watermark depends only on earlier
+batches, so the fixed point is unique and equals the batch-by-batch result.
+Round k settles the first k batches at least.  As a walk carries a watermark
+through all batches, another round is needed only where a version that was held
+back would have made a later one of the same issue stale or unchanged, so a few
+rounds suffice however many batches there are.  Every round is a shuffle on the
+issue key plus a walk over one row per project and batch.
 
 A run may also meet failed projects and requests for full resyncs (``Events``).  A failing project's
 documents stay out of the batch, and its next successful batch takes all that has landed for it so far.
@@ -131,13 +133,17 @@ def recovery_events(
 
 
 def _newest_versions(cands: DataFrame, since: DataFrame | None, events: Events | None) -> DataFrame:
-    """The version ``v`` that each batch takes of each issue, and whether a resync forces it to be written."""
+    """The version ``v`` that each batch takes of each issue, and whether a resync forces it to be written.
+
+    Where the watermark holds back all versions, ``v`` is the newest of them and ``taken`` is false.
+    """
     version, taken = F.struct(*VERSION), F.lit(True)
     if since is not None:
         cands = cands.join(since, PKEY + ["batch"], "left")
         taken = F.col("updated_at") >= F.coalesce(floor_minute(F.col("since")), F.lit(EPOCH).cast("timestamp_ntz"))
     if events is None:
-        return cands.filter(taken).groupBy(*KEY, "batch").agg(F.max(version).alias("v")).withColumn("forced", F.lit(False))
+        newest = cands.groupBy(*KEY, "batch").agg(F.max(F.struct(taken.alias("taken"), version.alias("v"))).alias("p"))
+        return newest.select(*KEY, "batch", "p.v", F.lit(False).alias("forced"), "p.taken")
     place = [*KEY, "project_id"]
     hourly = cands.groupBy(*place, "batch").agg(F.max(F.when(taken, version)).alias("own"), F.max(version).alias("seen"))
     # One row for each issue and resync of its project stands for all documents landed so far.
@@ -152,28 +158,34 @@ def _newest_versions(cands: DataFrame, since: DataFrame | None, events: Events |
         hourly.join(again, [*place, "batch"], "full_outer")
         .join(events.failures.withColumn("_failed", F.lit(True)), PKEY + ["batch"], "left")
         .select(
-            *KEY, "batch", forced.alias("forced"),
-            F.when(forced, F.max("seen").over(so_far)).when(new & F.col("_failed").isNull(), F.col("own")).alias("v"),
+            *KEY, "batch", forced.alias("forced"), (forced | F.col("own").isNotNull()).alias("taken"),
+            F.when(forced, F.max("seen").over(so_far)).when(new & F.col("_failed").isNull(), F.coalesce("own", "seen")).alias("v"),
         )
         .filter(F.col("v").isNotNull())
     )
-    return picks.groupBy(*KEY, "batch").agg(F.max(F.struct("v", "forced")).alias("p")).select(*KEY, "batch", "p.v", "p.forced")
+    return picks.groupBy(*KEY, "batch").agg(F.max(F.struct("taken", "v", "forced")).alias("p")).select(
+        *KEY, "batch", "p.v", "p.forced", "p.taken"
+    )
 
 
 def _outcomes(cands: DataFrame, since: DataFrame | None, stored: DataFrame | None, events: Events | None) -> DataFrame:
-    """Outcome of the version that each batch takes of each issue, given the watermarks ``since`` (None: no filter)."""
-    newest = _newest_versions(cands, since, events).select(*KEY, "batch", "v.*", "forced").withColumn("_stored", F.lit(False))
+    """Outcome of the version that each batch takes of each issue, given the watermarks ``since`` (None: no filter).
+
+    A version that isn't ``taken`` has the outcome that it would have if it were.
+    """
+    newest = _newest_versions(cands, since, events).select(*KEY, "batch", "v.*", "forced", "taken").withColumn("_stored", F.lit(False))
     if stored is not None:
         s = stored.select(
             *KEY, F.lit(STORED_BATCH).cast("timestamp_ntz").alias("batch"), "project_id", "updated_at", "payload_hash",
-            F.lit(True).alias("ok"), F.lit(True).alias("_stored"),
+            F.lit(True).alias("ok"), F.lit(True).alias("taken"), F.lit(True).alias("_stored"),
         )
         newest = newest.unionByName(s, allowMissingColumns=True)
     before = Window.partitionBy(*KEY).orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    prev_max = F.max(F.when(F.col("ok"), F.col("updated_at"))).over(before)
+    prev_max = F.max(F.when(F.col("taken") & F.col("ok"), F.col("updated_at"))).over(before)
     o = newest.withColumn("stale", F.coalesce(F.col("updated_at") < prev_max, F.lit(False)))
     o = o.withColumn(
-        "stored_hash", F.last(F.when(F.col("ok") & ~F.col("stale"), F.col("payload_hash")), ignorenulls=True).over(before)
+        "stored_hash",
+        F.last(F.when(F.col("taken") & F.col("ok") & ~F.col("stale"), F.col("payload_hash")), ignorenulls=True).over(before),
     )
     status = (
         F.when(F.col("stale"), "stale")
@@ -190,17 +202,41 @@ def _newest_written(outcomes: DataFrame) -> DataFrame:
     return outcomes.filter(F.col("status").isin("new", "changed")).groupBy(*PKEY, "batch").agg(F.max("updated_at").alias("_newest"))
 
 
+def _moved(newest: F.Column) -> F.Column:
+    """The watermark after a batch whose newest written update is ``newest``."""
+    return F.timestamp_add("MINUTE", F.lit(-WATERMARK_OVERLAP_MINUTES), newest)
+
+
 def _watermarks(cands: DataFrame, outcomes: DataFrame, start: DataFrame | None) -> DataFrame:
-    """Watermark of each project before each of its batches, from the versions written in earlier ones."""
-    j = cands.select(*PKEY, "batch").distinct().join(_newest_written(outcomes), PKEY + ["batch"], "full_outer")
+    """Watermark of each project before each of its batches, from what each batch writes or would write without one.
+
+    The walk takes a project's batches in order.  It has one entry for each, so all entries of a project fit one row.
+    """
+    newest = outcomes.filter(F.col("status").isin("new", "changed")).groupBy(*PKEY, "batch").agg(
+        F.max("updated_at").alias("newest"), F.max(F.when(F.col("forced"), F.col("updated_at"))).alias("forced")
+    )
+    hours = cands.select(*PKEY, "batch").distinct().join(newest, PKEY + ["batch"], "full_outer")
+
+    def mark(since):  # with the earliest update that it lets through
+        return F.struct(since.alias("since"), F.coalesce(floor_minute(since), F.lit(EPOCH).cast("timestamp_ntz")).alias("lets"))
+
+    walks = hours.groupBy(*PKEY).agg(F.array_sort(F.collect_list(F.struct(
+        "batch", "newest", mark(_moved(F.col("newest"))).alias("after"), "forced", mark(_moved(F.col("forced"))).alias("after_forced"),
+    ))).alias("hours"))
     if start is not None:
-        j = j.join(F.broadcast(start.select(*PKEY, F.col("last_synced_updated_at").alias("_start"))), PKEY, "left")
+        walks = walks.join(F.broadcast(start.select(*PKEY, F.col("last_synced_updated_at").alias("_start"))), PKEY, "left")
     else:
-        j = j.withColumn("_start", F.lit(None).cast("timestamp_ntz"))
-    before = Window.partitionBy(*PKEY).orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    moved = F.timestamp_add("MINUTE", F.lit(-WATERMARK_OVERLAP_MINUTES), F.col("_newest"))
-    since = F.coalesce(F.last(moved, ignorenulls=True).over(before), F.col("_start"))
-    return j.select(*PKEY, "batch", since.alias("since"))
+        walks = walks.withColumn("_start", F.lit(None).cast("timestamp_ntz"))
+    none = F.array().cast("array<struct<batch:timestamp_ntz,since:timestamp_ntz>>")
+
+    def step(walk, hour):
+        now = walk["now"]
+        after = F.when(hour["newest"] >= now["lets"], hour["after"]).when(hour["forced"].isNotNull(), hour["after_forced"]).otherwise(now)
+        before = F.struct(hour["batch"].alias("batch"), now["since"].alias("since"))
+        return F.struct(after.alias("now"), F.concat(walk["marks"], F.array(before)).alias("marks"))
+
+    marks = F.aggregate("hours", F.struct(mark(F.col("_start")).alias("now"), none.alias("marks")), step, lambda walk: walk["marks"])
+    return walks.select(*PKEY, F.explode(marks).alias("m")).select(*PKEY, "m.batch", "m.since")
 
 
 def replay_outcomes(
@@ -216,7 +252,7 @@ def replay_outcomes(
     stored version).
     """
     if not by_watermark:
-        return materialize(_outcomes(cands, None, stored, events))
+        return materialize(_outcomes(cands, None, stored, events).drop("taken"))
     since = cands.select(*PKEY, "batch").distinct()
     if start is not None:
         since = since.join(F.broadcast(start.select(*PKEY, F.col("last_synced_updated_at").alias("since"))), PKEY, "left")
@@ -230,7 +266,7 @@ def replay_outcomes(
             ~F.col("n.since").eqNullSafe(F.col("o.since"))
         )
         if moved.isEmpty():
-            return materialize(out)
+            return materialize(out.filter("taken").drop("taken"))
         since = nxt
 
 
@@ -443,7 +479,7 @@ def _final_watermarks(
         j = j.withColumn("_old", F.lit(None).cast("timestamp_ntz"))
     failed = F.col("_failed").isNotNull()
     marks = j.select(
-        *PKEY, F.coalesce(F.timestamp_add("MINUTE", F.lit(-WATERMARK_OVERLAP_MINUTES), F.col("_last")), "_old").alias("last_synced_updated_at"),
+        *PKEY, F.coalesce(_moved(F.col("_last")), "_old").alias("last_synced_updated_at"),
         F.lit(now).cast("timestamp_ntz").alias("last_run_at"), F.when(failed, "FAILED").otherwise("SUCCESS").alias("last_status"),
         failed.alias("full_resync_requested"),
     )

@@ -5,8 +5,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from issuelake.plans import sync
 from issuelake.plans.store import Landing
 from issuelake.plans.sync import candidate_versions, load_summary, replay_outcomes
+from issuelake.session import materialize
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -73,3 +75,26 @@ def test_replay_summary_adds_up(spark, data_dir):
     bad = s.filter(F.col("fetched") != F.col("upserted") + F.col("skipped") + F.col("parse_failures"))
     assert bad.count() == 0
     assert s.count() == cands.select("instance_id", "project_id").distinct().count()
+
+
+def test_long_replay_takes_few_rounds(spark, monkeypatch):
+    """Hours whose watermarks depend on each other, some late and some slightly earlier than before."""
+    first, rows = dt.datetime(2026, 1, 1), []
+    for hour in range(60):
+        batch = first + dt.timedelta(hours=hour)
+        for n, back in enumerate((0, 3, 50, 4000)):  # minutes before the newest update of the hour
+            issue = hour * 7 % 11 + n
+            project = "P" if (issue + hour // 20) % 3 else "Q"  # issues move between projects
+            updated = first + dt.timedelta(minutes=hour * (20 if hour % 5 else -1) - back)
+            if (hour, n) == (2, 0):  # holds back all later hours of its project, though each is newer than the one before
+                updated += dt.timedelta(days=2)
+            rows.append((1, str(issue), project, batch, updated, batch, f"f{hour}", n, 0, hour % 13 != 5, f"h{updated}", False))
+    cands = spark.createDataFrame(
+        rows, "instance_id int, issue_id string, project_id string, batch timestamp_ntz, updated_at timestamp_ntz, "
+        "landed_at timestamp_ntz, source_file string, line_no int, doc_pos int, ok boolean, payload_hash string, truncated boolean",
+    )
+    written = []
+    monkeypatch.setattr(sync, "materialize", lambda df: written.append(df) or materialize(df))
+    got = {((r.instance_id, r.issue_id), r.batch): r.status for r in replay_outcomes(cands).collect()}
+    assert got == simulate([r.asDict() for r in cands.collect()])
+    assert len(written) < 12
