@@ -4,6 +4,7 @@ from issuelake.functions.text import cut_bytes, normalize_text, strip_ws
 from issuelake.functions.time import (
     bare_date,
     bare_date_midnight,
+    is_storage_time,
     ntz_text,
     parse_zone_minutes,
     to_storage_time,
@@ -15,6 +16,7 @@ __all__ = [
     "bare_date_midnight",
     "cut_bytes",
     "normalize_text",
+    "is_storage_time",
     "ntz_text",
     "parse_zone_minutes",
     "strip_ws",

@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from issuelake.functions import bare_date, cut_bytes, normalize_text, to_storage_time
+from issuelake.functions import bare_date, cut_bytes, is_storage_time, normalize_text, to_storage_time
 
 
 def test_normalize_strips_unicode_space_then_cuts_on_char_boundary(spark):
@@ -61,3 +61,10 @@ def test_results_do_not_depend_on_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     b = df.select(to_storage_time("s").cast("string")).first()[0]
     assert a == b == "2026-01-01 14:00:00"
+
+
+def test_texts_that_are_times(spark):
+    texts = [None, "", "2026-01-02", "2026-02-30T10:00:00Z", "2026-01-02T25:00Z", "2026-01-02T10:00", "2026-01-02 10:00:00.123+0900", "x"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    for r in rows.select("t", is_storage_time("t").alias("is_time"), to_storage_time("t").alias("time")).collect():
+        assert r.is_time == (r.time is not None), r.t
