@@ -43,7 +43,7 @@ from pyspark.sql import functions as F
 from issuelake.constants import WATERMARK_OVERLAP_MINUTES
 from issuelake.operators.changelog import CHANGE_COLUMNS, flatten_changelog, page_histories, resolve_changelog_fields
 from issuelake.operators.documents import quarantine_payloads
-from issuelake.operators.history import first_done_at, rebuild_field_history
+from issuelake.operators.history import HISTORY_SCHEMA, first_done_at
 from issuelake.operators.load import EPOCH, advance_watermarks, floor_minute, payload_hash, table_row_counts
 from issuelake.operators.merge import merge_changelog, merge_issues, refresh_history, replace_field_values
 from issuelake.operators.values import VALUE_COLUMNS
@@ -86,19 +86,18 @@ def candidate_versions(land: Landing) -> DataFrame:
         F.col("issue_id").isNotNull() & (F.col("issue_id") != "") & F.col("project_id").isNotNull()
         & F.col("updated_at").isNotNull()
     ).join(F.broadcast(land.enabled_projects), PKEY, "left_semi")
-    v = v.dropDuplicates(LOCATOR)
-    inline = F.coalesce(vget("doc", "$.changelog.histories", "array<variant>"), F.array())
-    inline_ids = F.array_distinct(F.filter(F.transform(inline, lambda h: F.nullif(vstr(h, "$.id"), F.lit(""))), lambda x: x.isNotNull()))
-    page_ids = page_histories(land.pages, land.zone).groupBy(*KEY).agg(F.collect_set("history_id").alias("_page_ids"))
-    c = v.join(page_ids, KEY, "left").select(
+    # What is needed of each document is taken from it first, so that no document is shuffled.
+    no_entries = F.array().cast("array<struct<id:string>>")
+    v = v.withColumn("_inline", F.coalesce(vget("doc", "$.changelog.histories", "array<struct<id:string>>"), no_entries)).select(
         *KEY, "project_id", batch_of(F.col("landed_at")).alias("batch"), "updated_at", "landed_at", *LOCATOR,
         (F.size("reasons") == 0).alias("ok"),
         payload_hash().alias("payload_hash"),
-        (
-            F.size(F.array_union(inline_ids, F.coalesce(F.col("_page_ids"), F.array().cast("array<string>"))))
-            < F.coalesce(vget("doc", "$.changelog.total", "int"), F.size(inline))
-        ).alias("truncated"),
-    )
+        F.array_distinct(F.filter(F.transform("_inline", lambda h: F.nullif(h["id"], F.lit(""))), lambda x: x.isNotNull())).alias("_inline_ids"),
+        F.coalesce(vget("doc", "$.changelog.total", "int"), F.size("_inline")).alias("_total"),
+    ).dropDuplicates(LOCATOR)
+    page_ids = page_histories(land.pages, land.zone).groupBy(*KEY).agg(F.collect_set("history_id").alias("_page_ids"))
+    ids = F.array_union("_inline_ids", F.coalesce(F.col("_page_ids"), F.array().cast("array<string>")))
+    c = v.join(page_ids, KEY, "left").withColumn("truncated", F.size(ids) < F.col("_total")).drop("_inline_ids", "_page_ids", "_total")
     return materialize(c)
 
 
@@ -333,7 +332,7 @@ def apply_outcomes(land: Landing, outcomes: DataFrame, stored: dict | None, now)
     )
     docs = land.validated.dropDuplicates(LOCATOR)
     written = materialize(
-        up.select(*KEY, "batch", *LOCATOR).join(docs.drop(*KEY), LOCATOR).withColumnRenamed("batch", "_ver")
+        up.select(*KEY, "batch", *LOCATOR, "payload_hash").join(docs.drop(*KEY), LOCATOR).withColumnRenamed("batch", "_ver")
     )
     last = written.groupBy(*KEY).agg(F.max("_ver").alias("_ver"))
     current = written.join(last, KEY + ["_ver"], "left_semi").drop("_ver")
@@ -345,14 +344,12 @@ def apply_outcomes(land: Landing, outcomes: DataFrame, stored: dict | None, now)
     ).withColumn("delete_reason", F.lit(None).cast("string")).withColumn("first_done_at", F.lit(None).cast("timestamp_ntz"))
     b_values = batch.values.select(*VALUE_COLUMNS)
     b_changes = _accumulated_changes(land, written).select(*CHANGE_COLUMNS, "field_id")
-    b_raw = archive_raw_payloads(current, batch.histories).join(current.select(*KEY, payload_hash().alias("doc_hash")), KEY)
+    b_raw = archive_raw_payloads(current, batch.histories).join(current.select(*KEY, F.col("payload_hash").alias("doc_hash")), KEY)
     if stored is None:
-        stored = empty_tables(spark, {
-            "issues": b_issues, "values": b_values, "changes": b_changes,
-            "history": batch.history.drop("mismatch"), "raw": b_raw,
-        })
-    issues = merge_issues(stored["issues"], b_issues.select(*stored["issues"].columns), touched, now)
-    values = replace_field_values(stored["values"], b_values, changed)
+        stored = empty_tables(spark, {"issues": b_issues, "values": b_values, "changes": b_changes, "raw": b_raw})
+        stored["history"] = spark.createDataFrame([], HISTORY_SCHEMA)
+    issues = materialize(merge_issues(stored["issues"], b_issues.select(*stored["issues"].columns), touched, now))
+    values = materialize(replace_field_values(stored["values"], b_values, changed))
     changes = materialize(merge_changelog(stored["changes"], b_changes.select(*stored["changes"].columns)))
     history = materialize(refresh_history(
         stored["history"], changed, issues, values, changes, land.catalog, land.statuses
