@@ -143,3 +143,20 @@ def test_runs_are_measured_from_their_first_row(spark):
     df = spark.createDataFrame([(1, t) for t in at], "instance_id int, run_at timestamp_ntz")
     got = run_groups(df).orderBy("run_at").collect()
     assert [r.run_no for r in got] == [1, 1, 2, 2, 3] and got[3].run_start == at[2]
+
+
+def test_a_batch_without_news_writes_only_the_time_of_its_issues(spark, data_dir, tmp_path):
+    at = lambda h, m: dt.datetime(2026, 7, 1, h, m)
+    landed = Landed(spark, data_dir, tmp_path / "landed")
+    state = SyncState(spark, f"file://{tmp_path}/state")
+    issue = ("1", at(8, 0), "first", ["11"])
+    landed.land("before", at(9, 5), issue)
+    sync(Landing(spark, landed.root), state, complete=True)
+    first = state.latest()
+    landed.land("again", at(12, 5), issue)
+    sync(Landing(spark, landed.root), state, complete=True)
+    last = state.latest()
+    written = {p.name for p in state._commit_row(last).parts if p.written == last}
+    assert last > first and written == {"issues"}
+    assert contents(state, last) == contents(state, first)
+    assert [r.synced_at for r in state.tables(last)["issues"].collect()] == [at(12, 5)]
