@@ -150,11 +150,30 @@ def test_quality_statistics(docs):
 def test_kneser_ney_is_a_distribution():
     codes, _ = quality._codes([prose(i) for i in range(5)])
     model = quality.KneserNey(*np.unique(codes, return_counts=True))
-    for context in (codes[0] >> 6, codes[50] >> 6, 12345):
-        every = (np.uint32(context) << np.uint32(6) | np.arange(64, dtype=np.uint32)) & np.uint32((1 << 24) - 1)
+    for context in (codes[0] >> np.uint64(16), codes[50] >> np.uint64(16), 12345):
+        every = np.uint64(context) << np.uint64(16) | np.arange(1 << 16, dtype=np.uint64)
         assert (10 ** model.score(every)).sum() == pytest.approx(1, abs=1e-6)
 
 
+def test_model_reads_the_characters_themselves(spark):
+    letters = "019AZaz#$%&~^éèßλΩжщ日本語"
+    assert len({int(quality._codes([c * 4])[0][-1]) for c in letters}) == len(letters)
+    # Invented texts: the model knows these digits and signs in this order only.
+    model = quality.fit_model(spark.createDataFrame([(f"λό{i} 1492$ ",) for i in range(50)], "text string"))
+    likely, unlikely = (model.score(quality._codes([t])[0]).mean() for t in ("λό7 1492$ ", "όλ7 2941% "))
+    assert likely > unlikely + 1
+
+
+def test_ngrams_count_once_per_document_and_the_rarest_give_way(spark):
+    docs = spark.createDataFrame([("abcabcabcabc",), ("abcd",), (None,), ("",)], "text string")
+    counts = {r["code"]: r["count"] for r in quality.count_ngrams(docs).collect()}
+    code = lambda gram: int.from_bytes(gram.encode("utf-16-be"), "big")
+    expected = {"\n\n\na": 2, "\n\nab": 2, "\nabc": 2, "abca": 1, "bcab": 1, "cabc": 1, "abcd": 1}
+    assert counts == {code(gram): n for gram, n in expected.items()}
+    assert len(quality.fit_model(docs).orders[-1][0]) == 7
+    assert len(quality.fit_model(docs, most=6).orders[-1][0]) == 3
+
+
 def test_rules_reject_noise_and_keep_prose(spark):
     # The noise is made up: keys struck at random.
     noise = "".join(random.Random(5).choice("qxzjkvw;:()") + " " * (i % 6 == 5) for i in range(900))
