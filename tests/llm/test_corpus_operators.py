@@ -48,6 +48,19 @@ def test_ids_equal_the_library(vocabularies, kind):
     assert [np.frombuffer(pairs.encode(t), "<u4").tolist() for t in texts] == expected
 
 
+def test_long_white_space_and_repeated_words(vocabularies):
+    blank = " " * 1_000_000 + "a\n b"
+    for path in vocabularies.values():
+        ids = Tokenizer.from_file(path).encode(blank, add_special_tokens=False).ids
+        assert np.frombuffer(BytePairs(path).encode(blank), "<u4").tolist() == ids
+    words = BytePairs(vocabularies["word_bpe_49k"])
+    words.encode("River river RIVER")
+    assert len(words.parts) == 1  # encoded once, whatever the case
+    texts = BytePairs(vocabularies["byte_bpe_50k"])
+    texts.encode("River river RIVER")
+    assert not texts.known  # encoded as a whole
+
+
 def test_token_counts(docs, vocabularies):
     got = {r.doc_id: (r.n_bytes, r.n_tokens) for r in transducer.count_tokens(docs, vocabularies["byte_bpe_50k"]).collect()}
     library = Tokenizer.from_file(vocabularies["byte_bpe_50k"])
