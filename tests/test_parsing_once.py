@@ -3,6 +3,8 @@
 import os
 import re
 
+from pyspark.sql import functions as F
+
 from issuelake.plans.store import Landing
 from issuelake.sources.payloads import explode_documents
 
@@ -11,3 +13,14 @@ def test_each_line_is_parsed_once(spark, data_dir):
     documents = explode_documents(Landing(spark, os.path.join(data_dir, "sf0.001")).payloads)
     plan = documents._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"parse_?json", plan, re.IGNORECASE)) == 1
+
+
+def test_one_landed_file_is_parsed_by_several_tasks(spark, data_dir):
+    option = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(option)
+    spark.conf.set(option, "1b")
+    try:
+        documents = Landing(spark, os.path.join(data_dir, "sf0.001")).validated
+        assert documents.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set(option, before)
