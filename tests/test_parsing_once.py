@@ -1,10 +1,12 @@
 """Landed lines are parsed once, however many results come from them."""
 
+import datetime as dt
 import os
 import re
 
 from pyspark.sql import functions as F
 
+from issuelake.plans import store
 from issuelake.plans.store import Landing
 from issuelake.sources.payloads import explode_documents
 
@@ -15,6 +17,16 @@ def test_each_line_is_parsed_once(spark, data_dir):
     assert len(re.findall(r"parse_?json", plan, re.IGNORECASE)) == 1
 
 
+def test_parts_of_a_landing_share_its_documents(spark, data_dir, monkeypatch):
+    checked = []
+    monkeypatch.setattr(store, "with_validation", lambda docs, *rest, check=store.with_validation: checked.append(1) or check(docs, *rest))
+    land, cutoff = Landing(spark, os.path.join(data_dir, "sf0.001")), dt.datetime(2026, 9, 1)
+    parts = [land.restricted(landed_before=cutoff), land.restricted(landed_from=cutoff)]
+    counts = [p.validated.count() for p in parts]
+    assert len(checked) == 1
+    assert all(counts) and counts == [p.docs.count() for p in parts]
+
+
 def test_one_landed_file_is_parsed_by_several_tasks(spark, data_dir):
     option = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
     before = spark.conf.get(option)
