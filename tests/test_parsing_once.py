@@ -36,3 +36,10 @@ def test_one_landed_file_is_parsed_by_several_tasks(spark, data_dir):
         assert documents.select(F.spark_partition_id()).distinct().count() > 1
     finally:
         spark.conf.set(option, before)
+
+
+def test_newest_versions_need_no_stored_documents(spark, data_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(store, "materialize", lambda table, keep=store.materialize: stored.append(table.columns) or keep(table))
+    assert not Landing(spark, os.path.join(data_dir, "sf0.001")).versions.isEmpty()
+    assert len(stored) == 1
